@@ -49,14 +49,32 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], bucket:
 # n / block**levels maps, is ever collected.
 
 
+def fsm_levels(df: DataFrame, keys: Sequence[str], idx: str, block: int) -> int:
+    """Fewest block levels for which no collected group exceeds `block` items.
+
+    One small aggregate over df: the longest sequence among all keys.
+    """
+    longest = df.groupBy(*keys).agg(F.max(idx).alias("n")).agg(F.max("n")).first()[0] or 0
+    levels = 0
+    while block ** (levels + 1) < longest:
+        levels += 1
+    return levels
+
+
 def fsm_entry_states(df: DataFrame, keys: Sequence[str], idx: str, symbol: str,
                      step, n_states: int, init_state: int = 0,
-                     block: int = 1024, levels: int = 2) -> DataFrame:
+                     block: int = 1024, levels: int | None = None) -> DataFrame:
     """Add `state_in`: the scan state before each row's symbol.
 
     df has one row per (keys, idx) with idx dense from 1 in sequence order.
-    step(state, symbol) -> state is a function on integer columns.
+    step(state, symbol) -> state is a function on integer columns. With levels
+    None the depth is chosen from the data: sequences of at most `block` items
+    are folded directly per key.
     """
+    if levels is None:
+        levels = fsm_levels(df, keys, idx, block)
+    if levels == 0:
+        return _fold_per_key(df, keys, idx, symbol, step, init_state)
     def compose(maps_sorted: Column) -> Column:
         ident = F.array(*[F.lit(i) for i in range(n_states)])
         # apply each map in order: m_new[s] = next_map[m[s]]
@@ -121,3 +139,19 @@ def _entries_of(ms: Column, s0: Column, name: str) -> Column:
             F.array_append(acc["out"], F.struct(it["i"].cast("bigint").alias(name),
                                                 acc["s"].alias("state_in"))).alias("out")),
         lambda acc: acc["out"])
+
+
+def _fold_per_key(df: DataFrame, keys: Sequence[str], idx: str, symbol: str, step, init_state: int) -> DataFrame:
+    """Scan each key's whole sequence in one fold (used when every sequence fits in one block)."""
+    items = F.array_sort(F.collect_list(F.struct(F.col(idx).alias("i"), F.col(symbol).alias("sym"))))
+    states = F.aggregate(
+        items,
+        F.struct(F.lit(init_state).alias("s"), F.array().cast("array<struct<i:bigint,state_in:int>>").alias("out")),
+        lambda acc, it: F.struct(
+            step(acc["s"], it["sym"]).alias("s"),
+            F.array_append(acc["out"], F.struct(it["i"].cast("bigint").alias("i"),
+                                                acc["s"].cast("int").alias("state_in"))).alias("out")),
+        lambda acc: acc["out"])
+    per_row = df.groupBy(*keys).agg(states.alias("__st")).select(*keys, F.inline("__st"))
+    per_row = per_row.withColumnRenamed("i", idx).withColumn(idx, F.col(idx).cast(df.schema[idx].dataType))
+    return df.join(per_row, [*keys, idx])

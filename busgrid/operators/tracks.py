@@ -30,7 +30,7 @@ def _gap_cut(later: F.Column, earlier: F.Column, max_gap_s: int) -> F.Column:
 
 def _ordered_tracks(pings: DataFrame, p: Params) -> DataFrame:
     """Pings with track ping_no, raw session number and the device's ping count."""
-    d = with_time_bucket(pings, p.bucket_s)
+    d = pings if TB in pings.columns else with_time_bucket(pings, p.bucket_s)
     w = Window.partitionBy("device_id", TB).orderBy("ts_ms", "ping_id")
     d = d.select("*", F.row_number().over(w).alias("__rn"), F.lag("ts_ms").over(w).alias("__prev"))
     d = d.withColumn("__cut", F.when(F.col("__prev").isNull(), 0)

@@ -81,13 +81,18 @@ class GpsChain:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, name, self.run_id)
 
+    @cached_property
+    def bucketed_pings(self) -> DataFrame:
+        """The typed pings with their time bucket, parsed once and stored for every later step."""
+        return self._stage(tracks.with_time_bucket(self.pings, self.params.bucket_s), "pings")
+
     @cached_property
     def tracks(self) -> DataFrame:
-        return tracks.order_tracks(self.pings, self.params)
+        return tracks.order_tracks(self.bucketed_pings, self.params)
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return tracks.sessionize(self.pings, self.params)
+        return self._stage(tracks.sessionize(self.bucketed_pings, self.params), "sessions")
 
     @cached_property
     def line_sessions(self) -> DataFrame:

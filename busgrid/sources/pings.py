@@ -12,12 +12,12 @@ PING_COLUMNS = ["ping_id", "device_id", "lon", "lat", "ts_ms"]
 
 def _checked(raw: DataFrame, tz: str) -> DataFrame:
     dev = F.col("gpsMonitorId")
-    ts = wall_time_ms(F.col("gpsSendDate"), tz)
+    d = raw.select("*", wall_time_ms(F.col("gpsSendDate"), tz).alias("__ts"))
     reason = (F.when(dev.isNull() | (dev == ""), F.lit("missing_device"))
               .when(~is_plain_decimal(F.col("lon")), F.lit("bad_lon"))
               .when(~is_plain_decimal(F.col("lat")), F.lit("bad_lat"))
-              .when(ts.isNull(), F.lit("bad_time")))
-    return raw.select("*", reason.alias("__reason"), ts.alias("__ts"))
+              .when(F.col("__ts").isNull(), F.lit("bad_time")))
+    return d.select("*", reason.alias("__reason"))
 
 
 def normalize_pings(raw: DataFrame, tz: str = "UTC") -> DataFrame:
