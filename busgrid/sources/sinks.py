@@ -42,5 +42,5 @@ def replace_dates(existing: DataFrame, new: DataFrame, date_col: str = "curdate"
     same `new` gives the same content. The set of dates is tiny and broadcast.
     """
     dates = F.broadcast(new.select(date_col).distinct())
-    kept = existing.join(dates, date_col, "left_anti")
+    kept = existing.join(dates, date_col, "left_anti").select(*existing.columns)
     return kept.unionByName(new.select(*existing.columns))
