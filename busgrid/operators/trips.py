@@ -127,7 +127,7 @@ def _step(sliding: bool):
 
 
 def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
-                flush_tail: bool = False) -> DataFrame:
+                flush_tail: bool = False, p: Params = DEFAULT) -> DataFrame:
     """Cut sessions into one-way trips at turns.
 
     From the first directed triple j on, the trip starts at anchor j+1; a turn
@@ -140,7 +140,7 @@ def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
     sliding = mode == "sliding"
     step = _step(sliding)
     h = headings.select(*SESSION, "anchor_no", "heading_code")
-    st = fsm_entry_states(h, SESSION, "anchor_no", "heading_code", step, N_STATES)
+    st = fsm_entry_states(h, SESSION, "anchor_no", "heading_code", step, N_STATES, block=p.scan_block)
     evaluated = (F.col("state_in") % 2) == 0
     dir_in = (F.col("state_in") / 2).cast("int")
     code = F.col("heading_code")

@@ -20,6 +20,8 @@ class Params:
     tz              zone of wall-clock texts, report dates and hours
     bucket_s        width of the time buckets that split one device's track
                     across tasks; results do not depend on it
+    scan_block      most headings folded in one group by the trip automaton's
+                    scan; results do not depend on it
     """
 
     cell_m: int = 100
@@ -32,6 +34,7 @@ class Params:
     resample_s: int = 5
     tz: str = "UTC"
     bucket_s: int = 3600
+    scan_block: int = 1024
 
 
 DEFAULT = Params()

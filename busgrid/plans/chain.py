@@ -124,7 +124,8 @@ class GpsChain:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self._stage(trips.split_trips(self.marked, self.headings, self.split_mode, self.flush_tail), "trips")
+        return self._stage(trips.split_trips(self.marked, self.headings, self.split_mode, self.flush_tail,
+                                             self.params), "trips")
 
     @cached_property
     def kept_trips(self) -> DataFrame:
