@@ -3,7 +3,7 @@
 The inverse problem is solved with Vincenty's iteration (1975). The iteration is
 unrolled into a fixed number of projections, so it stays inside whole-stage
 code generation; for points closer than a few thousand kilometres it converges
-far below a millimetre in three rounds.
+far below a millimetre in three iterations.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
                                         - B / 6 * c2m * (-3 + 4 * sS * sS) * (-3 + 4 * c2m * c2m)))
         return F.lit(WGS84_B) * A * (a["sig"] - dsig)
 
-    # iterations full rounds, then one more round of terms (no lambda update) for the result
+    # `iterations` full updates of lambda, then one more pass of terms for the result
     steps = F.sequence(F.lit(0), F.lit(4 * iterations + 2))
     return F.aggregate(steps, init, step, finish)
 

@@ -36,7 +36,10 @@ def _candidates(direction: Column) -> Column:
     """Candidate (route_direction, rank) pairs of a trip, given which routes its line has."""
     own_exists = F.when(direction == 0, F.col("has0") == 1).otherwise(F.col("has1") == 1)
     opp_exists = F.when(direction == 0, F.col("has1") == 1).otherwise(F.col("has0") == 1)
-    pair = lambda d, r: F.struct(d.cast("int").alias("route_direction"), F.lit(r).alias("rank"))
+
+    def pair(d, r):
+        return F.struct(d.cast("int").alias("route_direction"), F.lit(r).alias("rank"))
+
     own = F.array(pair(direction, 1))
     opp = F.when(opp_exists, F.array(pair(1 - direction, 2))).otherwise(F.array())
     loop = F.when(F.col("has2") == 1, F.array(pair(F.lit(2), 1))).otherwise(F.array())
@@ -182,7 +185,8 @@ def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
 def match_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT,
                 trim_overshoot: bool = False) -> DataFrame:
     """Stop timeline of every trip that matches a route of its line (see module doc)."""
-    hits = match_hits(trips, stops, p)
+    # Hash by trip once: every later window (per candidate or per trip) reuses it.
+    hits = match_hits(trips, stops, p).repartition(*TRIP)
     checked = validate_order(stop_visits(hits), trim_overshoot)
     return build_timelines(choose_routes(checked), stops, p)
 

@@ -127,7 +127,7 @@ def _step(sliding: bool):
 
 
 def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
-                flush_tail: bool = False, p: Params = DEFAULT) -> DataFrame:
+                flush_tail: bool = False, p: Params = DEFAULT, stage=None) -> DataFrame:
     """Cut sessions into one-way trips at turns.
 
     From the first directed triple j on, the trip starts at anchor j+1; a turn
@@ -136,11 +136,15 @@ def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
     against the current direction flips it and skips the next triple. The trip
     still open when a session ends is dropped unless flush_tail. Consecutive
     trips share their boundary anchor; every other ping is in at most one trip.
+    `stage(df, name)`, when given, stores the scan states and the per-ping
+    boundary counts, which several branches read.
     """
     sliding = mode == "sliding"
     step = _step(sliding)
     h = headings.select(*SESSION, "anchor_no", "heading_code")
     st = fsm_entry_states(h, SESSION, "anchor_no", "heading_code", step, N_STATES, block=p.scan_block)
+    if stage is not None:
+        st = stage(st, "trip_scan")
     evaluated = (F.col("state_in") % 2) == 0
     dir_in = (F.col("state_in") / 2).cast("int")
     code = F.col("heading_code")
@@ -173,6 +177,9 @@ def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
     per_session = per_session.join(final, SESSION, "left").join(last_anchor, SESSION, "left")
     d = d.join(per_session, SESSION, "inner")
 
+    if stage is not None:
+        # every ping with its boundary count: read twice below (trip table, assignment)
+        d = stage(d, "trip_marks")
     k, m = F.col("__k"), F.col("__ntrips")
     primary = F.when((k >= 1) & (k <= m), k)
     if flush_tail:

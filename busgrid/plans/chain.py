@@ -23,19 +23,28 @@ from busgrid.sources.routes import read_stops, read_vehicles
 
 @dataclass
 class RouteLookups:
-    """Lookups built from the route and vehicle tables."""
+    """Lookups built from the route and vehicle tables.
+
+    Each lookup is built once per job and cached: they are small, and their
+    lineage is short (the route table), so a lost copy is cheap to rebuild. The
+    many joins against them then read memory instead of rebuilding them.
+    """
 
     bus_stops: DataFrame
     bus_vehicles: DataFrame
     params: Params = DEFAULT
+    run_id: str = field(default_factory=new_run_id)
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return df.cache()
 
     @cached_property
     def _stops_and_rejected(self):
         return read_stops(self.bus_stops)
 
-    @property
+    @cached_property
     def stops(self) -> DataFrame:
-        return self._stops_and_rejected[0]
+        return self._stage(self._stops_and_rejected[0], "stops")
 
     @property
     def rejected_stops(self) -> DataFrame:
@@ -51,19 +60,19 @@ class RouteLookups:
 
     @cached_property
     def terminus(self) -> DataFrame:
-        return network.line_terminus(self.terminals)
+        return self._stage(network.line_terminus(self.terminals), "terminus")
 
     @cached_property
     def links(self) -> DataFrame:
-        return network.stop_links(self.stops, self.params.cell_m)
+        return self._stage(network.stop_links(self.stops, self.params.cell_m), "links")
 
     @cached_property
     def stop_cells(self) -> DataFrame:
-        return network.line_stop_cells(self.links)
+        return self._stage(network.line_stop_cells(self.links), "stop_cells")
 
     @cached_property
     def vehicles(self) -> DataFrame:
-        return read_vehicles(self.bus_vehicles)
+        return self._stage(read_vehicles(self.bus_vehicles), "vehicles")
 
 
 @dataclass
@@ -125,7 +134,7 @@ class GpsChain:
     @cached_property
     def trips(self) -> DataFrame:
         return self._stage(trips.split_trips(self.marked, self.headings, self.split_mode, self.flush_tail,
-                                             self.params), "trips")
+                                             self.params, stage=self._stage), "trips")
 
     @cached_property
     def kept_trips(self) -> DataFrame:

@@ -39,8 +39,10 @@ def replace_dates(existing: DataFrame, new: DataFrame, date_col: str = "curdate"
     """New content of a by-date table: every date present in `new` replaced by its new rows.
 
     Rows of other dates are kept exactly, repeats included; rerunning with the
-    same `new` gives the same content. The set of dates is tiny and broadcast.
+    same `new` gives the same content. The set of dates is broadcast when its
+    estimated size allows.
     """
-    dates = F.broadcast(new.select(date_col).distinct())
+    from busgrid.operators.lookup import bounded_broadcast
+    dates = bounded_broadcast(new.select(date_col).distinct())
     kept = existing.join(dates, date_col, "left_anti").select(*existing.columns)
     return kept.unionByName(new.select(*existing.columns))
