@@ -60,3 +60,20 @@ def test_delay_rates(case):
     spark, folder, exp = case
     got = tables.delay_rates(spark, folder).select(*reports.DELAY_COLUMNS).collect()
     assert _round(got) == _round(brute.delay_rates(exp["runs"]))
+
+
+@pytest.mark.parametrize("variant", [dict(mode="sliding"), dict(flush=True), dict(trim=True)])
+def test_variants(spark, data_root, variant):
+    folder = os.path.join(data_root, "sf0.001")
+    exp = brute.run_chain(_rows(folder, "bus_gps"), _rows(folder, "bus_stops"), _rows(folder, "bus_vehicles"),
+                          **variant)
+    kw = {"sliding": dict(split_mode="sliding"), "flush": dict(flush_tail=True), "trim": dict(trim_overshoot=True)}
+    key = next(iter(variant)) if "mode" not in variant else "sliding"
+    c = tables.chain(spark, folder, **kw[key])
+    got = c.trips.select("device_id", "session_no", "trip_no", "ping_no", "direction")
+    want = [(t["dev"], t["sess"], t["trip"], i, t["direction"]) for t in exp["trips"] for i, _, _ in t["rows"]]
+    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+    got_t = c.timelines.select("device_id", "session_no", "trip_no", "pos", "seq", "stop_name", "ts_ms", "origin")
+    want_t = [(k[0], k[1], k[2], pos, s, n, ts, o) for k, (_, tl) in exp["timelines"].items()
+              for pos, (s, n, ts, o) in enumerate(tl, 1)]
+    assert Counter(tuple(r) for r in got_t.collect()) == Counter(want_t)
