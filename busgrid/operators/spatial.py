@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busgrid.functions.geodesy import planar_closest_point, with_geodesic_m
+from busgrid.functions.geodesy import with_geodesic_m
 from busgrid.functions.grid import tile_bounds, with_cell, with_tile
 from busgrid.operators.lookup import bounded_broadcast
 
@@ -62,21 +62,36 @@ def snap_to_links(session_pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Snap each ping to the closest point of the nearest segment of its line.
 
     Planar in degrees (lon as x, lat as y). Ties go to the segment of greatest
-    (direction, from seq).
+    (direction, from seq). The segments of the ping's line are scanned inside
+    the row in three light passes (projection parameter, point, distance), as
+    higher-order functions do not share repeated subexpressions.
     """
     segs = bounded_broadcast(line_segments(stops))
     d = session_pings.join(segs, "line_id", "inner")
     px, py = F.col("lon"), F.col("lat")
 
-    def candidate(s):
-        cx, cy = planar_closest_point(px, py, s["ax"], s["ay"], s["bx"], s["by"])
-        d2 = (cx - px) * (cx - px) + (cy - py) * (cy - py)
-        return F.struct(d2.alias("d2"), F.negative(s["direction"]).alias("nd"), F.negative(s["seq"]).alias("ns"),
-                        s["from_stop"].alias("from_stop"), s["to_stop"].alias("to_stop"),
-                        cx.alias("x"), cy.alias("y"))
-
-    best = F.array_min(F.transform("segments", candidate))
-    return d.select(*[c for c in session_pings.columns], best.alias("__b")).select(
+    def with_t(s):
+        dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+        len2 = dx * dx + dy * dy
+        t = F.when(len2 == 0, F.lit(0.0)).otherwise(
+            ((px - s["ax"]) * dx + (py - s["ay"]) * dy) / F.when(len2 == 0, F.lit(1.0)).otherwise(len2))
+        return F.struct(s["direction"].alias("direction"), s["seq"].alias("seq"), s["from_stop"].alias("from_stop"),
+                        s["to_stop"].alias("to_stop"), s["ax"].alias("ax"), s["ay"].alias("ay"),
+                        dx.alias("dx"), dy.alias("dy"), F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)).alias("t"))
+
+    def with_point(s):
+        return F.struct(s["direction"].alias("direction"), s["seq"].alias("seq"), s["from_stop"].alias("from_stop"),
+                        s["to_stop"].alias("to_stop"), (s["ax"] + s["t"] * s["dx"]).alias("x"),
+                        (s["ay"] + s["t"] * s["dy"]).alias("y"))
+
+    def ranked(s):
+        ex, ey = s["x"] - px, s["y"] - py
+        return F.struct((ex * ex + ey * ey).alias("d2"), F.negative(s["direction"]).alias("nd"),
+                        F.negative(s["seq"]).alias("ns"), s["from_stop"].alias("from_stop"),
+                        s["to_stop"].alias("to_stop"), s["x"].alias("x"), s["y"].alias("y"))
+
+    best = F.array_min(F.transform(F.transform(F.transform("segments", with_t), with_point), ranked))
+    return d.select(*session_pings.columns, best.alias("__b")).select(
         *session_pings.columns,
         F.col("__b.from_stop").alias("from_stop"), F.col("__b.to_stop").alias("to_stop"),
         F.col("__b.x").alias("snap_lon"), F.col("__b.y").alias("snap_lat"))
