@@ -79,18 +79,3 @@ def with_geodesic_m(df: DataFrame, out: str, lon1: Column, lat1: Column,
                     lon2: Column, lat2: Column, iterations: int = _ITERATIONS) -> DataFrame:
     """df with column `out`: the geodesic distance in metres (see geodesic_m)."""
     return df.withColumn(out, geodesic_m(lon1, lat1, lon2, lat2, iterations))
-
-
-def planar_closest_point(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column):
-    """Closest point to P on segment AB in plane coordinates, as (x, y) columns.
-
-    The projection parameter is clamped to [0, 1]; a degenerate segment gives A.
-    """
-    dx, dy = bx - ax, by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-        ((px - ax) * dx + (py - ay) * dy) / F.when(len2 == 0, F.lit(1.0)).otherwise(len2))
-    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
-    return ax + t * dx, ay + t * dy
-
-

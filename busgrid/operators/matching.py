@@ -201,6 +201,27 @@ def match_outcomes(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> D
     return t.join(best, TRIP, "left")
 
 
+def rejected_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Trips that get no timeline, with the reason.
+
+    'route_missing': the line has neither the trip's own route nor a loop route;
+    'opposite_route_missing': the own route gave no valid match and the line has
+    no opposite route to fall back to; 'no_valid_match': every route tried gave
+    no visit or a rejected visit order.
+    """
+    outcomes = match_outcomes(trips, stops, p).filter(F.col("chosen_rank").isNull())
+    dirs = bounded_broadcast(route_directions(stops))
+    t = trips.select(*TRIP, "direction").distinct()
+    d = outcomes.join(t, TRIP).join(dirs, "line_id", "left")
+    own = F.when(F.col("direction") == 0, F.col("has0") == 1).otherwise(F.col("has1") == 1)
+    opp = F.when(F.col("direction") == 0, F.col("has1") == 1).otherwise(F.col("has0") == 1)
+    loop = F.col("has2") == 1
+    reason = (F.when(~F.coalesce(own, F.lit(False)) & ~F.coalesce(loop, F.lit(False)), "route_missing")
+              .when(F.coalesce(own, F.lit(False)) & ~F.coalesce(opp, F.lit(False)), "opposite_route_missing")
+              .otherwise("no_valid_match"))
+    return d.select(*TRIP, "line_id", "direction", reason.alias("reason"))
+
+
 def link_runs(timelines: DataFrame) -> DataFrame:
     """Runs over stop-to-stop links: successive timeline rows whose seq rises by exactly 1."""
     w = Window.partitionBy(*TRIP).orderBy("pos")

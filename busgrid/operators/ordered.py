@@ -19,15 +19,6 @@ from pyspark.sql import functions as F
 UNBOUNDED = Window.unboundedPreceding
 
 
-def bucket_window(keys: Sequence[str], bucket: str, order: Sequence[Column | str]):
-    return Window.partitionBy(*keys, bucket).orderBy(*order)
-
-
-def carry_window(keys: Sequence[str], bucket: str):
-    """Window over a per-bucket summary: all earlier buckets of the same key."""
-    return Window.partitionBy(*keys).orderBy(bucket).rowsBetween(UNBOUNDED, -1)
-
-
 def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Join a per-(key, bucket) summary back to its rows.
 

@@ -64,6 +64,8 @@ def read_pings(spark, folder):
 
 
 def normalize_pings(spark, folder):
+    _written(spark, _rejected(table(spark, folder, "bus_gps"), DEFAULT.tz), "normalize_pings/rejected_pings", None,
+             ["id", "received_at", "gpsMonitorId", "reason"])
     return typed_pings(spark, folder)
 
 
@@ -72,7 +74,9 @@ def rejected_pings(spark, folder):
 
 
 def read_stops(spark, folder):
-    return lookups(spark, folder).stops
+    lk = lookups(spark, folder)
+    _written(spark, lk.rejected_stops, "read_stops/rejected_stops", None, lk.rejected_stops.columns)
+    return lk.stops
 
 
 def read_vehicles(spark, folder):
@@ -190,7 +194,10 @@ def attach_line(spark, folder):
 
 
 def tag_stop_cells(spark, folder):
-    return chain(spark, folder).tagged.select(*SESSION_COLS, "line_id", "cell_id", "stop_cell")
+    c = chain(spark, folder)
+    rejected = c.sessions_without_stop_cells
+    _written(spark, rejected, "tag_stop_cells/rejected_sessions", None, rejected.columns)
+    return c.tagged.select(*SESSION_COLS, "line_id", "cell_id", "stop_cell")
 
 
 def stop_anchors(spark, folder):
@@ -290,7 +297,10 @@ MATCH_COLS = ["device_id", "session_no", "trip_no", "line_id", "route_direction"
 
 
 def match_trips(spark, folder):
-    return chain(spark, folder).timelines.select(*MATCH_COLS)
+    c = chain(spark, folder)
+    rejected = matching.rejected_trips(c.kept_trips, c.lookups.stops, c.params)
+    _written(spark, rejected, "match_trips/rejected_trips", None, rejected.columns)
+    return c.timelines.select(*MATCH_COLS)
 
 
 def match_trips_trim_overshoot(spark, folder):
@@ -369,17 +379,6 @@ MISSRATE_SCHEMA = T.StructType([
     T.StructField("rate", T.DoubleType())])
 
 
-def write_reports(spark, c: GpsChain, prefix: str, raw: DataFrame, by_date: bool = False):
-    """Write waittime and missrate by curdate (replacing the dates written) plus the rejected pings."""
-    _written(spark, _rejected(raw, c.params.tz), f"{prefix}/rejected_pings", None,
-             ["id", "received_at", "gpsMonitorId", "reason"])
-    waits = _written(spark, c.headways(by_day=by_date), f"{prefix}/waittime", "curdate",
-                     reports.HEADWAY_COLUMNS, WAITTIME_SCHEMA)
-    rates = _written(spark, c.delay_rates(by_date=by_date), f"{prefix}/missrate", "curdate",
-                     reports.DELAY_COLUMNS, MISSRATE_SCHEMA)
-    return waits, rates
-
-
 def headway_report(spark, folder):
     """GPS messages to the waittime report, written by date; returns the written rows."""
     raw = table(spark, folder, "bus_gps")

@@ -8,7 +8,6 @@ partition and leaves the others untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str],
