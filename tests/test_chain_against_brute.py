@@ -77,3 +77,34 @@ def test_variants(spark, data_root, variant):
     want_t = [(k[0], k[1], k[2], pos, s, n, ts, o) for k, (_, tl) in exp["timelines"].items()
               for pos, (s, n, ts, o) in enumerate(tl, 1)]
     assert Counter(tuple(r) for r in got_t.collect()) == Counter(want_t)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_session_summary_and_unknown_devices(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    gps, stops_rows, veh_rows = _rows(folder, "bus_gps"), _rows(folder, "bus_stops"), _rows(folder, "bus_vehicles")
+    sess = brute.sessions(brute.normalize(gps))
+    veh = brute.vehicles_table(veh_rows)
+    want = [(d, s, len(ps), min(p[4] for p in ps), max(p[4] for p in ps), veh.get(d)) for (d, s), ps in sess.items()]
+    got = tables.session_summary(spark, folder).collect()
+    assert Counter(tuple(r) for r in got) == Counter(want)
+
+    rts = brute.routes(brute.stops_table(stops_rows))
+    cells, term = set(), set()
+    for (line, d), lst in rts.items():
+        if any(brute.cell(a["lon"], a["lat"]) and brute.cell(b["lon"], b["lat"]) for a, b in zip(lst, lst[1:])):
+            cells.add(line)
+        if d != 1:
+            term.add(line)
+    per_dev = {}
+    for (dev, _), ps in sess.items():
+        line = veh.get(dev)
+        reason = ("unregistered" if line is None else "no_line" if line == "-1"
+                  else "line_without_stop_cells" if line not in cells
+                  else "line_without_terminus" if line not in term else None)
+        if reason:
+            n_s, n_p = per_dev.get(dev, (reason, line, 0, 0))[2:]
+            per_dev[dev] = (reason, line, n_s + 1, n_p + len(ps))
+    want_u = [(d, r, line, n_s, n_p) for d, (r, line, n_s, n_p) in per_dev.items()]
+    got_u = tables.unknown_devices(spark, folder).collect()
+    assert Counter(tuple(r) for r in got_u) == Counter(want_u)
