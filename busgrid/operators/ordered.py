@@ -36,8 +36,9 @@ def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], bucket:
 # run of symbols is a map from entry state to exit state, and maps compose.
 # Blocks of at most `block` rows are folded into maps (a bounded collect), the
 # maps of a key are composed level by level, and the entry state of each block
-# is pushed back down. No group larger than `block` items, plus the top level of
-# n / block**levels maps, is ever collected.
+# is pushed back down. With the depth chosen from the data (the default), no
+# collected group holds more than `block` items; short sequences are folded
+# directly per key.
 
 
 def fsm_levels(df: DataFrame, keys: Sequence[str], idx: str, block: int) -> int:
