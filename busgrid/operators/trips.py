@@ -103,6 +103,14 @@ def classify_headings(anchors: DataFrame, terminus: DataFrame) -> DataFrame:
     return t.select(*SESSION, "anchor_no", "dist_m", code.alias("heading_code"))
 
 
+def sessions_without_terminus(tagged: DataFrame, terminus: DataFrame) -> DataFrame:
+    """Sessions whose line has no terminus: no heading can be measured, so they give no trips."""
+    lines = bounded_broadcast(terminus.select("line_id"))
+    return (tagged.join(lines, "line_id", "left_anti")
+            .groupBy("device_id", "session_no", "line_id").agg(F.count("*").alias("n_pings"))
+            .withColumn("reason", F.lit("line_without_terminus")))
+
+
 def heading_names(headings: DataFrame) -> DataFrame:
     name = F.when(F.col("heading_code") == TOWARD, "toward").when(F.col("heading_code") == AWAY, "away")\
         .otherwise("turn")

@@ -206,7 +206,10 @@ def stop_anchors(spark, folder):
 
 
 def classify_headings(spark, folder):
-    return trips.heading_names(chain(spark, folder).headings)
+    c = chain(spark, folder)
+    rejected = trips.sessions_without_terminus(c.tagged, c.lookups.terminus)
+    _written(spark, rejected, "classify_headings/rejected_sessions", None, rejected.columns)
+    return trips.heading_names(c.headings)
 
 
 def split_trips(spark, folder):
