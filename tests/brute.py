@@ -265,17 +265,23 @@ def run_chain(gps_rows, stop_rows, vehicle_rows, mode="precise", flush=False, tr
         return tl
 
     timelines = {}
+    outcomes = {}
     for t in kept:
         own = (t["line"], t["direction"]) in rts
         key = (t["dev"], t["sess"], t["trip"])
+        rank = None
         if own:
             res = match(t, t["direction"], trim)
+            rank = 1 if res is not None else None
             if res is None and (t["line"], 1 - t["direction"]) in rts:
                 res = match(t, 1 - t["direction"], trim)
+                rank = 2 if res is not None else None
         elif (t["line"], 2) in rts:
             res = match(t, 2, trim)
+            rank = 1 if res is not None else None
         else:
             res = None
+        outcomes[key] = (t["line"], rank)
         if res is not None:
             timelines[key] = (t["line"], res)
     runs = []
@@ -283,7 +289,7 @@ def run_chain(gps_rows, stop_rows, vehicle_rows, mode="precise", flush=False, tr
         for pos, (a, b) in enumerate(zip(tl, tl[1:]), 1):
             if b[0] == a[0] + 1:
                 runs.append(dict(key=key, pos=pos, line=line, f=a[1], fms=a[2], t=b[1], tms=b[2]))
-    return dict(trips=trips, kept=kept, timelines=timelines, runs=runs)
+    return dict(trips=trips, kept=kept, timelines=timelines, runs=runs, outcomes=outcomes)
 
 
 def date_of(ms):

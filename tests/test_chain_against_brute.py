@@ -108,3 +108,17 @@ def test_session_summary_and_unknown_devices(spark, data_root, scale):
     want_u = [(d, r, line, n_s, n_p) for d, (r, line, n_s, n_p) in per_dev.items()]
     got_u = tables.unknown_devices(spark, folder).collect()
     assert Counter(tuple(r) for r in got_u) == Counter(want_u)
+
+
+def test_match_success_summary(case):
+    spark, folder, exp = case
+    with_links = {r["key"] for r in exp["runs"]}
+    per_line = {}
+    for key, (line, rank) in exp["outcomes"].items():
+        n = per_line.setdefault(line, [0, 0, 0, 0, 0])
+        n[0] += 1
+        n[1 if rank == 1 else 2 if rank == 2 else 3] += 1
+        n[4] += 1 if rank is not None and key in with_links else 0
+    want = [(line, *n) for line, n in per_line.items()]
+    got = tables.match_success_summary(spark, folder).collect()
+    assert Counter(tuple(r) for r in got) == Counter(want)
