@@ -19,3 +19,11 @@ def test_report_rerun_does_not_duplicate(spark, data_root):
     first = tables.headway_report(spark, folder).count()
     second = tables.headway_report(spark, folder).count()
     assert first == second > 0
+
+
+def test_multi_day_rerun_replaces_its_dates(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = sorted(tuple(r) for r in tables.multi_day_reports(spark, folder).collect())
+    second = sorted(tuple(r) for r in tables.multi_day_reports(spark, folder).collect())
+    assert first == second and first
+    assert len({r[6] for r in first}) >= 2
