@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busgrid.llm.places import numbered
+from busgrid.plans.storage import new_run_id, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 256
@@ -61,6 +62,7 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: f
     sized = (docs.select("doc_id", "source", words_in(F.col("text")).alias("size"))
              .select("*", F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"),
                      band.alias("band"), F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).cast("int").alias("bucket")))
+    sized = stage(sized, "sizes", new_run_id())  # texts are read once
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     placed = numbered(sized, ["name", "unnamed"], ["band", "bucket"], ["size", "doc_id"], "place")
     joined = placed.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))

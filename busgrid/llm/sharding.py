@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busgrid.llm.places import numbered
+from busgrid.plans.storage import new_run_id, stage
 
 BUCKETS = 1024
 
@@ -79,5 +80,6 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
               .select("*", F.lit("key").alias("law"), shard_of(F.col("doc_id"), tree).alias("shard"),
                       shard_of(F.col("doc_id"), tree.with_region(shards)).alias("grown_shard"),
                       F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BUCKETS)).cast("int").alias("bucket")))
+    placed = stage(placed, "shards", new_run_id())  # texts are read once
     return (numbered(placed, ["shard"], ["bucket"], ["doc_id", "text_crc32", "size"], "slot")
             .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"))

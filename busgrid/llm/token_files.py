@@ -2,7 +2,7 @@
 
 Documents are written in ascending order of doc_id, in files that each hold a range of
 them. A row has doc_id, block (number of its file), offset (tokens before it in the
-block) and ids. ORC stores the ids by integer run-length encoding, with row indexes, and
+block), length (its own tokens) and ids. ORC stores the ids by integer run-length encoding, with row indexes, and
 Bloom filters on doc_id: a reader can split files by stripe, and a lookup of a document
 skips the stripes and row groups without it.
 """
@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCHEMA = "doc_id long, block int, offset long, ids array<int>"
+SCHEMA = "doc_id long, block int, offset long, length int, ids array<int>"
 BATCH_CHARS = 1_000_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,7 +36,8 @@ class WordEncoder:
 
     For tokenizers that split at white space and drop it, the ids of a text are those of
     its words in a row; `exact` says whether a tokenizer does. Words are encoded in
-    batches, and forgotten all at once when there are KNOWN_WORDS of them.
+    batches, with a special token between them that tells their ids apart, and forgotten
+    all at once when there are KNOWN_WORDS of them.
     """
 
     last: tuple[str, WordEncoder] | None = None
@@ -46,7 +47,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.model, self.known = Tokenizer.from_str(tokenizer), {}
-        self.exact = self._ids([" a\n b\t\tb "]) == [b"".join(self._ids(["a", "b", "b"]))]
+        special = [(i, t.content) for i, t in self.model.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip)]
+        self.mark_id, self.mark = min(special, default=(None, ""))
+        self.exact = bool(special) and self._ids([" a\n b\t\tb "]) == [b"".join(self._ids(["a", "b", "b"]))]
 
     @classmethod
     def of(cls, tokenizer: str) -> WordEncoder:
@@ -65,10 +68,15 @@ class WordEncoder:
         words = [t.encode().split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            self.known.update(zip(part, self._ids([w.decode() for w in part]), strict=True))
+        new = set(chain.from_iterable(words)).difference(self.known)
+        odd = [w for w in new if self.mark.encode() in w]
+        self.known.update(zip(odd, self._ids([w.decode() for w in odd]), strict=True))
+        new = list(new.difference(odd))
+        for i in range(0, len(new), 5000):
+            part = new[i:i + 5000]
+            ids = self._ids([self.mark.join(w.decode() for w in part)])[0]
+            cuts = (np.flatnonzero(np.frombuffer(ids, "<i4") == self.mark_id) * 4).tolist()
+            self.known.update(zip(part, (ids[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(ids)], strict=True)), strict=True))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -109,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, te
                 n, edges = len(ids), np.cumsum([0, *(len(x) // 4 for x in ids)])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id").slice(done, n), pa.array(np.full(n, block, np.int32)), pa.array(offset + edges[:-1]),
-                    pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))], ["doc_id", "block", "offset", "ids"])
+                    pa.array(np.diff(edges).astype(np.int32)), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))], ["doc_id", "block", "offset", "length", "ids"])
                 offset, done = offset + int(edges[-1]), done + n
 
     (rows.repartitionByRange(int(files), F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
@@ -118,7 +126,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, te
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, block, offset and ids as stored."""
+    """doc_id, block, offset, length and ids as stored."""
     return spark.read.schema(SCHEMA).orc(path)
 
 
@@ -138,9 +146,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("block"), part.column("offset"), pa.array(np.diff(edges).astype(np.int64)),
                                               pa.array(crc, pa.int64())], ["doc_id", "block", "offset", "n_tokens", "ids_crc32"])
 
-    documents = stored.mapInArrow(sums, "doc_id long, block int, offset long, n_tokens long, ids_crc32 long")
+    documents = stored.drop("length").mapInArrow(sums, "doc_id long, block int, offset long, n_tokens long, ids_crc32 long")
     # one row for each file: its tokens are the last document's offset and length
-    blocks = stored.groupBy("block").agg(F.max(F.col("offset") + F.size("ids")).alias("tokens"))
+    blocks = stored.groupBy("block").agg(F.max(F.col("offset") + F.col("length")).alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (documents.join(F.broadcast(blocks.select("block", before.alias("before"))), "block")
             .select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"))
