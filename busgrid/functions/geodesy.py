@@ -8,7 +8,6 @@ far below a millimetre in three iterations.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-_ITERATIONS = 5
+_ITERATIONS = 4
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -25,57 +24,36 @@ def _safe_div(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / F.when(den == 0, F.lit(1.0)).otherwise(den))
 
 
-def geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
-               iterations: int = _ITERATIONS) -> Column:
-    """Geodesic distance in metres between two (lon, lat) points, as one column.
-
-    The iteration is a fold over a fixed number of steps whose accumulator holds
-    every intermediate term, so the expression stays small however many
-    iterations run; each step computes one group of terms from the previous.
-    """
-    f = WGS84_F
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    L = F.radians(lon2 - lon1)
-    zero = F.lit(0.0)
-    init = F.struct(L.alias("L"), F.sin(u1).alias("sU1"), F.cos(u1).alias("cU1"), F.sin(u2).alias("sU2"),
-                    F.cos(u2).alias("cU2"), L.alias("lam"), zero.alias("sS"), zero.alias("cS"),
-                    zero.alias("sig"), zero.alias("sA"), zero.alias("c2a"), zero.alias("c2m"))
-    fields = ["L", "sU1", "cU1", "sU2", "cU2", "lam", "sS", "cS", "sig", "sA", "c2a", "c2m"]
-
-    def upd(a, **new):
-        return F.struct(*[(new[k] if k in new else a[k]).alias(k) for k in fields])
-
-    def step(a, i):
-        phase = i % 4
-        p1 = upd(a, sS=F.sqrt((a["cU2"] * F.sin(a["lam"])) ** 2
-                              + (a["cU1"] * a["sU2"] - a["sU1"] * a["cU2"] * F.cos(a["lam"])) ** 2),
-                 cS=a["sU1"] * a["sU2"] + a["cU1"] * a["cU2"] * F.cos(a["lam"]))
-        p2 = upd(a, sig=F.atan2(a["sS"], a["cS"]),
-                 sA=_safe_div(a["cU1"] * a["cU2"] * F.sin(a["lam"]), a["sS"]))
-        p3 = upd(a, c2a=1 - a["sA"] * a["sA"],
-                 c2m=a["cS"] - _safe_div(2 * a["sU1"] * a["sU2"], 1 - a["sA"] * a["sA"]))
-        C = f / 16 * a["c2a"] * (4 + f * (4 - 3 * a["c2a"]))
-        c2m = a["c2m"]
-        p4 = upd(a, lam=a["L"] + (1 - C) * f * a["sA"] * (
-            a["sig"] + C * a["sS"] * (c2m + C * a["cS"] * (-1 + 2 * c2m * c2m))))
-        return F.when(phase == 0, p1).when(phase == 1, p2).when(phase == 2, p3).otherwise(p4)
-
-    def finish(a):
-        usq = a["c2a"] * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-        A = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-        B = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-        sS, cS, c2m = a["sS"], a["cS"], a["c2m"]
-        dsig = B * sS * (c2m + B / 4 * (cS * (-1 + 2 * c2m * c2m)
-                                        - B / 6 * c2m * (-3 + 4 * sS * sS) * (-3 + 4 * c2m * c2m)))
-        return F.lit(WGS84_B) * A * (a["sig"] - dsig)
-
-    # `iterations` full updates of lambda, then one more pass of terms for the result
-    steps = F.sequence(F.lit(0), F.lit(4 * iterations + 2))
-    return F.aggregate(steps, init, step, finish)
-
-
 def with_geodesic_m(df: DataFrame, out: str, lon1: Column, lat1: Column,
                     lon2: Column, lat2: Column, iterations: int = _ITERATIONS) -> DataFrame:
-    """df with column `out`: the geodesic distance in metres (see geodesic_m)."""
-    return df.withColumn(out, geodesic_m(lon1, lat1, lon2, lat2, iterations))
+    """df with column `out`: the geodesic distance in metres between two (lon, lat) points.
+
+    Each group of terms is a projection over the one before, so every term is computed
+    once and in generated code.
+    """
+    f, c = WGS84_F, {k: F.col(f"__geo_{k}") for k in ("l", "su1", "cu1", "su2", "cu2", "lam", "ss", "cs", "sig", "sa", "c2a", "c2m")}
+
+    def put(d: DataFrame, **terms: Column) -> DataFrame:
+        return d.withColumns({f"__geo_{k}": v for k, v in terms.items()})
+
+    def angles(d: DataFrame) -> DataFrame:
+        """Terms that follow from the present longitude difference on the sphere."""
+        d = put(d, ss=F.sqrt((c["cu2"] * F.sin(c["lam"])) ** 2 + (c["cu1"] * c["su2"] - c["su1"] * c["cu2"] * F.cos(c["lam"])) ** 2),
+                cs=c["su1"] * c["su2"] + c["cu1"] * c["cu2"] * F.cos(c["lam"]))
+        d = put(d, sig=F.atan2(c["ss"], c["cs"]), sa=_safe_div(c["cu1"] * c["cu2"] * F.sin(c["lam"]), c["ss"]))
+        d = put(d, c2a=1 - c["sa"] * c["sa"])
+        return put(d, c2m=c["cs"] - _safe_div(2 * c["su1"] * c["su2"], c["c2a"]))
+
+    d = put(df, su1=F.atan((1 - f) * F.tan(F.radians(lat1))), su2=F.atan((1 - f) * F.tan(F.radians(lat2))), l=F.radians(lon2 - lon1))
+    d = put(d, cu1=F.cos(c["su1"]), cu2=F.cos(c["su2"]), su1=F.sin(c["su1"]), su2=F.sin(c["su2"]), lam=c["l"])
+    c2m = c["c2m"]
+    for _ in range(iterations):
+        d = angles(d)
+        k = f / 16 * c["c2a"] * (4 + f * (4 - 3 * c["c2a"]))
+        d = put(d, lam=c["l"] + (1 - k) * f * c["sa"] * (c["sig"] + k * c["ss"] * (c2m + k * c["cs"] * (2 * c2m * c2m - 1))))
+    d = angles(d)
+    usq = c["c2a"] * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+    a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    turn = b * c["ss"] * (c2m + b / 4 * (c["cs"] * (2 * c2m * c2m - 1) - b / 6 * c2m * (4 * c["ss"] * c["ss"] - 3) * (4 * c2m * c2m - 3)))
+    return d.withColumn(out, WGS84_B * a * (c["sig"] - turn)).drop(*(f"__geo_{k}" for k in c))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional decimal point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # Fix-time pattern of the on-board units, English month names, 12-hour clock;
 # one- or two-digit day and hour are both accepted.

@@ -19,7 +19,7 @@ from busgrid.operators import matching, network, quality, reports, spatial, trac
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
-from busgrid.plans.storage import table_path
+from busgrid.plans.storage import new_run_id, table_path
 from busgrid.sources import sinks
 from busgrid.sources.feed import parse_feed_lines
 from busgrid.sources.pings import normalize_pings as _normalize
@@ -44,15 +44,10 @@ def chain(spark: SparkSession, folder: str, p: Params = DEFAULT, **kw) -> GpsCha
 
 def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None, columns: list[str],
              schema: T.StructType | None = None) -> DataFrame:
+    """Replace a whole table by df and return what was written."""
     path = table_path(spark, name)
-    if partition_by:
-        sinks.write_partitioned(df, path, partition_by)
-    else:
-        sinks.write_table(df, path)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path).select(*columns)
+    sinks.write_table(df, path, partition_by=(partition_by,) if partition_by else ())
+    return spark.read.schema(schema or df.schema).parquet(path).select(*columns)
 
 
 # --- sources --------------------------------------------------------------------
@@ -93,14 +88,18 @@ def store_pings_by_day(spark, folder):
     pings = _normalize(raw, p.tz).dropDuplicates(["ping_id", "device_id", "lon", "lat", "ts_ms"])
     pings = pings.withColumn("service_date", service_date(F.col("ts_ms"), p.tz))
     _written(spark, _rejected(raw, p.tz), "rejected_pings", None, ["id", "received_at", "gpsMonitorId", "reason"])
-    return _written(spark, pings, "pings_by_day", "service_date",
-                    ["ping_id", "device_id", "lon", "lat", "ts_ms", "service_date"])
+    path = table_path(spark, "pings_by_day")
+    sinks.write_partitioned(pings, path, "service_date")
+    dates = pings.select("service_date").distinct()  # the store may hold others
+    return (spark.read.schema(pings.schema).parquet(path).join(dates, "service_date", "left_semi")
+            .select("ping_id", "device_id", "lon", "lat", "ts_ms", "service_date"))
 
 
 def upsert_delay_history(spark, folder):
     existing = table(spark, folder, "delay_history")
     new = chain(spark, folder).delay_rates(by_date=True)
-    return sinks.replace_dates(existing, new, "curdate")
+    merged = sinks.replace_dates(existing, new, "curdate")
+    return _written(spark, merged, "delay_history", "curdate", existing.columns)
 
 
 # --- route network ----------------------------------------------------------------
@@ -134,7 +133,8 @@ def vehicle_line_conflicts(spark, folder):
 
 
 def route_integrity_report(spark, folder):
-    return network.route_integrity_report(table(spark, folder, "bus_stops"), table(spark, folder, "bus_vehicles"))
+    report = network.route_integrity_report(table(spark, folder, "bus_stops"), table(spark, folder, "bus_vehicles"))
+    return _written(spark, report, "route_integrity", None, report.columns)
 
 
 def build_route_lookups(spark, folder):
@@ -383,7 +383,7 @@ MISSRATE_SCHEMA = T.StructType([
 
 
 def headway_report(spark, folder):
-    """GPS messages to the waittime report, written by date; returns the written rows."""
+    """GPS messages to the waittime report, which replaces the stored one; returns the written rows."""
     raw = table(spark, folder, "bus_gps")
     c = GpsChain(_normalize(raw, DEFAULT.tz), lookups(spark, folder))
     _written(spark, _rejected(raw, DEFAULT.tz), "headway_report/rejected_pings", None,
@@ -393,7 +393,7 @@ def headway_report(spark, folder):
 
 
 def delay_rate_report(spark, folder):
-    """GPS messages to the missrate report, written by date; returns the written rows."""
+    """GPS messages to the missrate report, which replaces the stored one; returns the written rows."""
     raw = table(spark, folder, "bus_gps")
     c = GpsChain(_normalize(raw, DEFAULT.tz), lookups(spark, folder))
     _written(spark, _rejected(raw, DEFAULT.tz), "delay_rate_report/rejected_pings", None,
@@ -406,18 +406,20 @@ def transit_day_report(spark, folder):
     """One day's raw feed folder to both reports; returns the written delay-rate rows.
 
     Unparsable lines and rejected messages are quarantined, never fatal. Both
-    reports come from one set of link runs, and rerunning the day replaces its
-    report partitions.
+    reports come from one set of link runs. They are stored by the feed's day, as its
+    file names give it: a rerun replaces that day's reports and no others, although late
+    fixes can give them rows of earlier dates.
     """
-    messages, bad_lines = parse_feed_lines(table(spark, folder, "gps_feed_lines"))
-    _written(spark, bad_lines, "transit_day_report/rejected_lines", None, bad_lines.columns)
+    lines = table(spark, folder, "gps_feed_lines")
+    day = lines.agg(F.max(F.regexp_extract("file_name", r"(?<![0-9])(20[0-9]{2}-?[0-9]{2}-?[0-9]{2})(?![0-9])", 1))).first()[0] or "unknown"
+    messages, bad_lines = parse_feed_lines(lines)
+    root = table_path(spark, "transit_day_report")
+    sinks.write_part(bad_lines, f"{root}/rejected_lines", "feed_day", day)
     c = GpsChain(_normalize(messages, DEFAULT.tz), lookups(spark, folder))
-    _written(spark, _rejected(messages, DEFAULT.tz), "transit_day_report/rejected_pings", None,
-             ["id", "received_at", "gpsMonitorId", "reason"])
-    _written(spark, c.headways(), "transit_day_report/waittime", "curdate", reports.HEADWAY_COLUMNS,
-             WAITTIME_SCHEMA)
-    return _written(spark, c.delay_rates(), "transit_day_report/missrate", "curdate", reports.DELAY_COLUMNS,
-                    MISSRATE_SCHEMA)
+    sinks.write_part(_rejected(messages, DEFAULT.tz), f"{root}/rejected_pings", "feed_day", day)
+    sinks.write_part(c.headways().select(*reports.HEADWAY_COLUMNS), f"{root}/waittime", "feed_day", day)
+    part = sinks.write_part(c.delay_rates().select(*reports.DELAY_COLUMNS), f"{root}/missrate", "feed_day", day)
+    return spark.read.schema(MISSRATE_SCHEMA).parquet(part)
 
 
 def multi_day_reports(spark, folder):
@@ -425,31 +427,25 @@ def multi_day_reports(spark, folder):
 
     Pings go to the date of their fix; each date's chain sees only that date's
     pings, so no session, trip or baseline spans two dates. Both reports are
-    written partitioned by curdate (that date), replacing only the dates run.
+    stored by that date, and a rerun replaces the dates it has and no others.
     """
     p = DEFAULT
     raw = table(spark, folder, "bus_gps")
-    pings = _normalize(raw, p.tz).withColumn("__date", service_date(F.col("ts_ms"), p.tz))
-    pings = stage_pings_by_date(spark, pings)
+    pings = _normalize(raw, p.tz).withColumn("service_date", service_date(F.col("ts_ms"), p.tz))
+    by_date = table_path(spark, "multi_day_reports", "pings", new_run_id())
+    sinks.write_table(pings, by_date, partition_by=("service_date",))
+    pings = spark.read.schema(pings.schema).parquet(by_date)
     _written(spark, _rejected(raw, p.tz), "multi_day_reports/rejected_pings", None,
              ["id", "received_at", "gpsMonitorId", "reason"])
-    dates = [r[0] for r in pings.select("__date").distinct().orderBy("__date").collect()]
-    lk = lookups(spark, folder, p)
-    for day in dates:
-        day_pings = pings.filter(F.col("__date") == F.lit(day)).drop("__date")
-        label = F.lit(day.strftime("%Y/%m/%d"))
-        c = GpsChain(day_pings, lk, p)
-        sinks.write_partitioned(c.headways().withColumn("curdate", label).select(*reports.HEADWAY_COLUMNS),
-                                table_path(spark, "multi_day_reports/waittime"), "curdate")
-        sinks.write_partitioned(c.delay_rates().withColumn("curdate", label).select(*reports.DELAY_COLUMNS),
-                                table_path(spark, "multi_day_reports/missrate"), "curdate")
-    day_labels = [d.strftime("%Y/%m/%d") for d in dates]
-    out = spark.read.schema(MISSRATE_SCHEMA).parquet(table_path(spark, "multi_day_reports/missrate"))
-    return out.filter(F.col("curdate").isin(day_labels)).select(*reports.DELAY_COLUMNS)
-
-
-def stage_pings_by_date(spark, pings: DataFrame) -> DataFrame:
-    """Pings written once, partitioned by service date, so each date's job reads only its partition."""
-    path = table_path(spark, "multi_day_reports/pings_by_date")
-    sinks.write_partitioned(pings, path, "__date")
-    return spark.read.parquet(path)
+    lk, root = lookups(spark, folder, p), table_path(spark, "multi_day_reports")
+    out = spark.createDataFrame([], MISSRATE_SCHEMA)
+    for (day,) in pings.select("service_date").distinct().orderBy("service_date").collect():
+        c, label = GpsChain(pings.filter(F.col("service_date") == F.lit(day)).drop("service_date"), lk, p), day.strftime("%Y/%m/%d")
+        sinks.write_part(c.headways().select(*reports.HEADWAY_COLUMNS).drop("curdate"), f"{root}/waittime", "curdate", label)
+        part = sinks.write_part(c.delay_rates().select(*reports.DELAY_COLUMNS).drop("curdate"), f"{root}/missrate", "curdate", label)
+        out = out.unionByName(spark.read.schema(_without(MISSRATE_SCHEMA, "curdate")).parquet(part).withColumn("curdate", F.lit(label)))
+    return out
+
+
+def _without(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType([f for f in schema if f.name != name])

@@ -7,7 +7,7 @@ do not are quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,8 @@ MESSAGE_FIELDS = [
     "temp", "humidity", "course", "location", "gpsSendDate", "sendTimeStamp",
 ]
 
-_CORRUPT = "_corrupt_record"
+# Everything up to the next number outside of strings, and that number.
+_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
 
 
 def message_schema() -> T.StructType:
@@ -31,31 +32,32 @@ def read_feed_lines(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
+def _objects(text: Column) -> Column:
+    """The messages in a text that lists JSON objects; null if it isn't such a list."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(message_schema()), {"allowSingleQuotes": "false"})
+
+
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode feed lines into the 21 message fields; returns (messages, rejected).
 
     A line is accepted when, without surrounding white space, it is exactly one
     JSON object. Keys are matched exactly; a JSON string gives its decoded text,
-    a number its text, null or a missing key null. Rejected lines keep file_name
+    a number its text as written, null or a missing key null. Rejected lines keep file_name
     and line_no with a reason: 'blank', 'byte_order_mark' or 'not_json_object'.
     """
-    schema = message_schema().add(T.StructField(_CORRUPT, T.StringType(), True))
-    text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    parsed = lines.select(
-        "file_name", "line_no", text.alias("__text"),
-    ).select(
-        "file_name", "line_no", "__text",
-        F.from_json(F.col("__text"), schema,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("__msg"),
-    )
+    text = F.regexp_replace(F.col("line"), r"\A\s+|\s+\z", "")
     t = F.col("__text")
+    parsed = (lines.select("file_name", "line_no", text.alias("__text"))
+              # with numbers as strings, a number's value is its text; whether the line is JSON shows without that
+              .select("*", F.regexp_replace(t, _NUMBER, '$1"$2"').alias("__quoted"))
+              .select("*", _objects(t).alias("__found"), _objects(F.col("__quoted")).alias("__msg")))
+    whole = F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), "a struct<id string>", {"allowSingleQuotes": "false"})
     reason = (F.when(t.isNull() | (t == ""), F.lit("blank"))
-              .when(t.startswith("﻿"), F.lit("byte_order_mark"))
-              .when(~(t.startswith("{") & t.endswith("}")), F.lit("not_json_object"))
-              .when(F.col("__msg").isNull() | F.col(f"__msg.{_CORRUPT}").isNotNull(),
-                    F.lit("not_json_object")))
+              .when(t.startswith("\ufeff"), F.lit("byte_order_mark"))
+              .when(~(t.startswith("{") & t.endswith("}")) | F.col("__found").isNull() | (F.size("__found") != 1)
+                    | whole["a"].isNull() | F.get("__msg", F.lit(0)).isNull(), F.lit("not_json_object")))
     checked = parsed.withColumn("reason", reason)
     messages = checked.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", *[F.col(f"__msg.{c}").alias(c) for c in MESSAGE_FIELDS])
+        "file_name", "line_no", *[F.get("__msg", F.lit(0))[c].alias(c) for c in MESSAGE_FIELDS])
     rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return messages, rejected

@@ -1,12 +1,13 @@
 """Report and ping tables: idempotent writes by date, and a JDBC writer.
 
-Reruns replace what they recompute. Date-partitioned tables are written with
-dynamic partition overwrite, so a rerun of one date replaces that date's
-partition and leaves the others untouched.
+Reruns replace what they recompute: a report over the whole input replaces its whole
+table, a report over one day that day's part, and the ping store the dates it writes.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
 
@@ -18,9 +19,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str],
        .partitionBy(*cols).format(fmt).save(path))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write df as the whole content of a table."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+    """Write df as the whole content of a table: no row of an earlier run stays, whatever its date."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*partition_by).format(fmt).save(path))
+
+
+def write_part(df: DataFrame, path: str, key: str, value: str) -> str:
+    """Write df as the one part `key` = `value` of a table, also if it has no rows; returns the part's folder.
+
+    All other parts stay as they are. Whoever reads the table sees `key` as a column.
+    """
+    folder = f"{path}/{key}={quote(value, safe='')}"
+    write_table(df, folder)
+    return folder
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
