@@ -16,12 +16,12 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-_ITERATIONS = 4
+_ITERATIONS = 3
 
 
 def _safe_div(num: Column, den: Column) -> Column:
     """num / den, and 0 where den is 0 (coincident or equatorial points)."""
-    return F.when(den == 0, F.lit(0.0)).otherwise(num / F.when(den == 0, F.lit(1.0)).otherwise(den))
+    return F.coalesce(F.try_divide(num, den), F.lit(0.0))
 
 
 def with_geodesic_m(df: DataFrame, out: str, lon1: Column, lat1: Column,
@@ -31,16 +31,16 @@ def with_geodesic_m(df: DataFrame, out: str, lon1: Column, lat1: Column,
     Each group of terms is a projection over the one before, so every term is computed
     once and in generated code.
     """
-    f, c = WGS84_F, {k: F.col(f"__geo_{k}") for k in ("l", "su1", "cu1", "su2", "cu2", "lam", "ss", "cs", "sig", "sa", "c2a", "c2m")}
+    f, c = WGS84_F, {k: F.col(f"__geo_{k}") for k in ("l", "su1", "cu1", "su2", "cu2", "lam", "sl", "ss", "cs", "sig", "sa", "c2a", "c2m")}
 
     def put(d: DataFrame, **terms: Column) -> DataFrame:
         return d.withColumns({f"__geo_{k}": v for k, v in terms.items()})
 
     def angles(d: DataFrame) -> DataFrame:
         """Terms that follow from the present longitude difference on the sphere."""
-        d = put(d, ss=F.sqrt((c["cu2"] * F.sin(c["lam"])) ** 2 + (c["cu1"] * c["su2"] - c["su1"] * c["cu2"] * F.cos(c["lam"])) ** 2),
-                cs=c["su1"] * c["su2"] + c["cu1"] * c["cu2"] * F.cos(c["lam"]))
-        d = put(d, sig=F.atan2(c["ss"], c["cs"]), sa=_safe_div(c["cu1"] * c["cu2"] * F.sin(c["lam"]), c["ss"]))
+        d = put(d, sl=c["cu2"] * F.sin(c["lam"]), cs=c["cu2"] * F.cos(c["lam"]))
+        d = put(d, ss=F.hypot(c["sl"], c["cu1"] * c["su2"] - c["su1"] * c["cs"]), cs=c["su1"] * c["su2"] + c["cu1"] * c["cs"])
+        d = put(d, sig=F.atan2(c["ss"], c["cs"]), sa=_safe_div(c["cu1"] * c["sl"], c["ss"]))
         d = put(d, c2a=1 - c["sa"] * c["sa"])
         return put(d, c2m=c["cs"] - _safe_div(2 * c["su1"] * c["su2"], c["c2a"]))
 
