@@ -1,10 +1,10 @@
-"""The operator chain of the GPS jobs, built lazily step by step.
+"""The operator chain of the GPS jobs, built step by step when first asked for.
 
     pings -> sessions -> line -> cells and anchors -> headings -> trips
           -> stop timelines -> link runs -> headways and delay rates
 
-Each property is one lazily planned DataFrame; asking for a late step plans
-every step before it once. Both reports read the same link runs.
+Each property is one DataFrame; asking for a late step runs those before it once, as
+most of them write a stage table. Both reports read the same link runs.
 """
 
 from __future__ import annotations
