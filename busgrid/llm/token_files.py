@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, block int, offset long, length int, ids array<int>"
 BATCH_CHARS = 1_000_000
 KNOWN_WORDS = 500_000
+GROUP = 200
+BAR = "|"
+SIGNS = b".,;:!?%&$#*()\""
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -35,8 +39,10 @@ class WordEncoder:
     """Encodes texts word by word, and each word once while it is remembered.
 
     For tokenizers that split at white space and drop it, the ids of a text are those of
-    its words in a row; `exact` says whether a tokenizer does. Words are encoded in
-    batches, and forgotten all at once when there are KNOWN_WORDS of them.
+    its words in a row; `exact` says whether a tokenizer does. If it also ignores case
+    and parts letters from the signs after them, as `plain` says, a new word is made up
+    from its small letters and its signs, which are mostly known. New words are encoded
+    in groups, and all are forgotten at once when there are KNOWN_WORDS of them.
     """
 
     last: tuple[str, WordEncoder] | None = None
@@ -45,8 +51,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.model, self.known = Tokenizer.from_str(tokenizer), {}
+        self.model, self.known = Tokenizer.from_str(tokenizer), {b"": b""}
         self.exact = self._ids([" a\n b\t\tb "]) == [b"".join(self._ids(["a", "b", "b"]))]
+        self.plain, self.bar = self.exact and self._is_plain(), self._ids([BAR])[0]
 
     @classmethod
     def of(cls, tokenizer: str) -> WordEncoder:
@@ -55,21 +62,48 @@ class WordEncoder:
             cls.last = tokenizer, cls(tokenizer)
         return cls.last[1]
 
+    def _is_plain(self) -> bool:
+        fold, split = self.model.normalizer, self.model.pre_tokenizer
+        return (fold is not None and split is not None and fold.normalize_str(ascii_uppercase) == ascii_lowercase
+                and all(any(begin == 2 for _, (begin, _) in split.pre_tokenize_str("ab" + chr(sign) * 2)) for sign in SIGNS))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words are encoded in groups with bars between them; a group that has bars of its own, one by one."""
+        groups, found = [words[i:i + GROUP] for i in range(0, len(words), GROUP)], []
+        for group, ids in zip(groups, self._ids([f" {BAR} ".join(g) for g in groups]), strict=True):
+            bars = 4 * np.flatnonzero(np.frombuffer(ids, "<i4") == np.frombuffer(self.bar, "<i4")[0])
+            if len(self.bar) == 4 and len(bars) == len(group) - 1:
+                found += [ids[a:b] for a, b in zip([0, *(bars + 4).tolist()], [*bars.tolist(), len(ids)], strict=True)]
+            else:
+                found += self._ids(group)
+        return found
+
+    def _parts(self, word: bytes) -> tuple[bytes, bytes]:
+        """Two words, the second maybe empty, whose ids in a row are those of the word."""
+        if not self.plain:
+            return word, b""
+        stem = word.rstrip(SIGNS)
+        if not stem or not stem.decode()[-1].lower()[-1].isalpha():  # a capital may end in a mark once small
+            stem = word
+        # beyond ASCII, marks may join small letters but not capitals
+        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.exact:
             return self._ids(texts)
-        words = [t.encode().split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            self.known.update(zip(part, self._ids([w.decode() for w in part]), strict=True))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        known, words = self.known, [t.encode().split() for t in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+            known[b""] = b""
+        parts = {w: self._parts(w) for w in set(filterfalse(known.__contains__, chain.from_iterable(words)))}
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(parts.values()))))
+        known.update(zip(new, self._word_ids([w.decode() for w in new]), strict=True))
+        known.update({w: known[stem] + known[signs] for w, (stem, signs) in parts.items()})
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 def _batches(texts: list[str]) -> Iterator[list[str]]:
