@@ -223,11 +223,11 @@ def rejected_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> D
 
 
 def link_runs(timelines: DataFrame) -> DataFrame:
-    """Runs over stop-to-stop links: successive timeline rows whose seq rises by exactly 1."""
+    """Runs over stop-to-stop links: successive timeline rows whose seq rises by exactly 1. seq is that of from_stop."""
     w = Window.partitionBy(*TRIP).orderBy("pos")
     t = timelines.select("*", F.lead(F.struct("seq", "stop_name", "ts_ms")).over(w).alias("__n"))
     t = t.filter(F.col("__n.seq") == F.col("seq") + 1)
-    return t.select(*TRIP, "pos", "line_id", F.col("stop_name").alias("from_stop"),
+    return t.select(*TRIP, "pos", "line_id", "route_direction", "seq", F.col("stop_name").alias("from_stop"),
                     F.col("ts_ms").alias("from_ms"), F.col("__n.stop_name").alias("to_stop"),
                     F.col("__n.ts_ms").alias("to_ms"),
                     (F.col("__n.ts_ms") - F.col("ts_ms")).alias("travel_ms"))

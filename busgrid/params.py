@@ -16,6 +16,7 @@ class Params:
     min_stop_pings  trips need this many pings in stop cells
     max_step_s      interpolated and extrapolated stop steps must be shorter than this
     min_arrivals    headway keys need this many arrivals
+    late_s          a message is late when it arrives more than this after its fix
     resample_s      gap from which the densifier inserts points
     tz              zone of wall-clock texts, report dates and hours
     bucket_s        width of the time buckets that split one device's track
@@ -31,6 +32,7 @@ class Params:
     min_stop_pings: int = 2
     max_step_s: int = 600
     min_arrivals: int = 3
+    late_s: int = 300
     resample_s: int = 5
     tz: str = "UTC"
     bucket_s: int = 3600

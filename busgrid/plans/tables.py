@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busgrid.functions.timecols import service_date
-from busgrid.operators import matching, network, quality, reports, spatial, tracks, trips
+from busgrid.operators import matching, network, quality, reports, service, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
@@ -368,6 +368,30 @@ def approx_devices_per_line_hour(spark, folder):
     return reports.approx_devices_per_line_hour(chain(spark, folder).line_sessions)
 
 
+def late_arrival_report(spark, folder):
+    """Per date and device, the messages that reached the server late."""
+    return service.late_arrivals(_normalize(table(spark, folder, "bus_gps"), DEFAULT.tz, also=("received_at",)))
+
+
+def stop_dwell_times(spark, folder):
+    """Stores every stop visit with its dwell, and returns the times per line and hour."""
+    c = chain(spark, folder)
+    dwells = service.stop_dwells(matching.match_hits(c.kept_trips, c.lookups.stops, DEFAULT, own_only=True))
+    return service.dwell_times(_written(spark, dwells, "stop_dwells", None, dwells.columns))
+
+
+def link_speed_profile(spark, folder):
+    """Speed of the buses between two stops, by hour."""
+    c = chain(spark, folder)
+    return service.link_speeds(c.runs, c.lookups.stops)
+
+
+def line_running_times(spark, folder):
+    """Duration of full rides per line, direction and hour."""
+    c = chain(spark, folder)
+    return service.running_times(c.timelines, c.lookups.stops)
+
+
 # --- whole jobs -------------------------------------------------------------------
 
 WAITTIME_SCHEMA = T.StructType([

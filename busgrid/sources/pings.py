@@ -20,13 +20,13 @@ def _checked(raw: DataFrame, tz: str) -> DataFrame:
     return d.select("*", reason.alias("__reason"))
 
 
-def normalize_pings(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+def normalize_pings(raw: DataFrame, tz: str = "UTC", also: tuple[str, ...] = ()) -> DataFrame:
     """Typed pings (ping_id, device_id, lon, lat, ts_ms) of the messages whose used fields parse.
 
     Only the unit id, the two coordinates and the fix time are used. Coordinates
     must be plain decimal numbers; the fix time must be a real date-time in the
     units' English 12-hour pattern, read as wall time in `tz`. Every accepted
-    message gives one row, repeats included.
+    message gives one row, repeats included. `also` names columns of raw to keep.
     """
     c = _checked(raw, tz)
     return c.filter(F.col("__reason").isNull()).select(
@@ -35,6 +35,7 @@ def normalize_pings(raw: DataFrame, tz: str = "UTC") -> DataFrame:
         plain_decimal(F.col("lon")).alias("lon"),
         plain_decimal(F.col("lat")).alias("lat"),
         F.col("__ts").alias("ts_ms"),
+        *also,
     )
 
 
