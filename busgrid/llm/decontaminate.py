@@ -1,8 +1,10 @@
 """Benchmark passages in documents, found by q-gram lemma filtering.
 
 Texts are compared by their letters and digits alone, in lower case. Each benchmark
-text is cut into overlapping pieces of up to `PIECE` letters; a piece occurs in a
-document if it aligns with some region in at most `edit_rate` edits a letter.
+text is cut into overlapping pieces; a piece occurs in a document if it aligns with
+some region in at most `edit_rate` edits a letter. Long pieces allow edits that lie
+close together. Short ones start every few letters, so any part of `SHORTEST_PART`
+letters copied word for word holds a whole one, wherever it begins.
 
 An edit destroys at most q q-grams. So a region within k edits of a piece of m
 letters shares at least m + 1 - q (k + 1) of its q-grams, all within k diagonals
@@ -24,9 +26,13 @@ from pyspark.sql import functions as F
 from busgrid.llm import textscan
 
 Q = 8
-PIECE = 90
+#: Letters of a piece, and from the start of one to the next.
+PIECES = ((90, 45), (60, 15))
+PIECE = max(size for size, _ in PIECES)
+#: A part of a benchmark text with so many letters is always found if it is copied exactly.
+SHORTEST_PART = min(size + step - 1 for size, step in PIECES)
 #: Benchmark letters searched for in one pass over the documents.
-PASS_LETTERS = 4_000_000
+PASS_LETTERS = 2_000_000
 
 
 def letters(codes: np.ndarray) -> np.ndarray:
@@ -48,11 +54,11 @@ class Pieces:
             codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
             own = codes[letters(codes)]
             if len(own) >= min_letters:
-                starts = range(0, max(len(own) - PIECE // 2, 1), PIECE // 2)
-                for at in starts:
-                    begin = max(0, min(at, len(own) - PIECE))
+                spans = {(max(0, min(at, len(own) - size)), size) for size, step in PIECES
+                         for at in range(0, max(len(own) - size + step, 1), step)}
+                for begin, end in sorted({(begin, min(begin + size, len(own))) for begin, size in spans}):
                     self.item.append(item)
-                    self.text.append(own[begin:begin + PIECE])
+                    self.text.append(own[begin:end])
         self.size = np.array([len(t) for t in self.text], np.int64)
         self.edits = (self.size * edit_rate).astype(np.int64)
         self.bound = np.maximum(self.size + 1 - Q * (self.edits + 1), 1)
@@ -176,9 +182,9 @@ def _passes(benchmark: DataFrame, edit_rate: float) -> Iterator[Pieces]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08) -> DataFrame:
-    """doc_id, item_id, begin, end and edits of each benchmark text that occurs in a row of docs.
+    """doc_id, item_id, begin, end and edits of each benchmark text that occurs in a row of docs, whole or in part.
 
-    begin and end are code points of the text, edits the most that a piece needed. A
+    Any part of SHORTEST_PART letters and digits is found if it is copied exactly. begin and end are code points of the text, edits the most that a piece needed. A
     document without such passages has no row. Null and empty texts hold none, and as
     benchmark texts are never found; repeated rows give repeated results; further
     columns are ignored. The benchmark is searched for in passes of bounded size, each
@@ -201,7 +207,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08) -
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.08) -> DataFrame:
-    """The rows of docs, with their columns, whose text holds no benchmark text."""
+    """The rows of docs, with their columns, whose text holds no benchmark text, nor a part of one that find_leaks finds."""
     spark = docs.sparkSession
     for pieces in _passes(benchmark, edit_rate):
         docs = docs.where(_is_clean(spark.sparkContext.broadcast(pieces))("text"))

@@ -54,6 +54,22 @@ def test_planted_passages_are_found_and_others_not(spark):
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_copied_parts_are_found_wherever_they_begin(spark):
+    rng = random.Random(5)  # made-up letters
+    prose = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    text, size = prose(186), decontaminate.SHORTEST_PART
+    assert size < 80
+    docs = [(at, prose(200) + " " + text[at:at + size] + " " + prose(200)) for at in range(len(text) - size + 1)]
+    # seven edits close together in an else whole text of 90 letters
+    short = prose(90)
+    docs.append((500, prose(50) + short[:33] + "".join("0" if i % 4 == 0 else c for i, c in enumerate(short[33:60])) + short[60:] + prose(50)))
+    docs = spark.createDataFrame([*docs, (900, prose(600))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, text), (2, short)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {(at, 1) for at in range(len(text) - size + 1)} | {(500, 2)}
+    assert [r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()] == [900]
+
+
 def test_whole_benchmark_texts_in_stored_documents(table):
     docs, bench = table("documents", "sf0.1"), table("benchmark", "sf0.1")
     plain = lambda t: "".join(c for c in t.lower() if c.isalnum())
