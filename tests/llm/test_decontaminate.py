@@ -70,6 +70,20 @@ def test_copied_parts_are_found_wherever_they_begin(spark):
     assert [r.doc_id for r in decontaminate.drop_leaks(docs, bench).collect()] == [900]
 
 
+def test_short_texts_are_found_as_whole_words(spark):
+    # the texts are made up
+    bench = [(1, "Who painted the ceiling?"), (2, "水の沸点は標高が上がるとどう変わりますか"), (3, "Is it fine art?"), (4, "Why?"), (5, "Name the largest moon of the planet Saturn")]
+    docs = [("Quiz: who painted the ceiling? Nobody knows.", {1}), ("who painted the ceilings", {1}), ("Who paint the ceiling", set()), ("who painted the ceilingwax", set()),
+            ("答えよ水の沸点は標高が上がるとどう変わりますか百字で", {2}), ("水の沸点は標高が下がるとどう変わりますか。", {2}), ("so is it fine art now", {3}), ("this is it: fine arts", set()), ("his it fine art", set()), ("Why?", set()),
+            ("now name the largest moon of planet Saturn", set()), ("name the largest moon of the planet saturm!", {5}), (None, set())]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame(bench, "item_id long, text string")
+    rows = decontaminate.find_leaks(table, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, item) for i, (_, items) in enumerate(docs) for item in items}
+    assert {docs[0][0][r.begin:r.end] for r in rows if r.doc_id == 0} == {"who painted the ceiling"}
+    assert {r.doc_id for r in decontaminate.drop_leaks(table, bench).collect()} == {i for i, (_, items) in enumerate(docs) if not items}
+
+
 def test_whole_benchmark_texts_in_stored_documents(table):
     docs, bench = table("documents", "sf0.1"), table("benchmark", "sf0.1")
     plain = lambda t: "".join(c for c in t.lower() if c.isalnum())
