@@ -48,15 +48,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a signed long) of each row of docs."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *further: Column) -> DataFrame:
+    """doc_id, fingerprint (its 64 bits as a signed long) and further columns of each row of docs."""
 
     @F.pandas_udf("long")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select("doc_id", of("text").alias("fingerprint"), *further)
 
 
 def _entries(segment: int, own: Column) -> Callable[[list[int]], Column]:
@@ -82,6 +82,14 @@ def links(prints: DataFrame, max_bits: int = 3, segments: int = 2) -> DataFrame:
     return sought.join(stored, ["segment", "value"]).where(near).select("a", "b").distinct()
 
 
+def _labelled(classes: DataFrame, max_bits: int, run: str) -> DataFrame:
+    """classes, which has a row for each fingerprint, with a label that linked fingerprints share."""
+    pairs = stage(links(classes, max_bits), "fingerprint_links", run)
+    reached = smallest_reachable(pairs, run)
+    return (classes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("label", F.coalesce("label", "fingerprint")))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id for each row of docs.
 
@@ -94,10 +102,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     run = new_run_id()
     prints = stage(fingerprints(docs, shingle_words), "fingerprints", run)
     classes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprint_classes", run)
-    pairs = stage(links(classes, max_bits), "fingerprint_links", run)
-    reached = smallest_reachable(pairs, run)
-    labelled = (classes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                .select("fingerprint", "id", F.coalesce("label", "fingerprint").alias("label")))
+    labelled = _labelled(classes, max_bits, run)
     least = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
     named = labelled.join(least, "label").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")
@@ -105,16 +110,21 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of docs, with their columns, that stand for their component: those of its smallest doc_id.
+    """The rows of docs, with their columns, that stand for their component: one for each.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id stay only where a
-    component has no other.
+    It is the row with the smallest doc_id, and of different texts with that doc_id the
+    one with the smallest hash. Rows without a doc_id stay only where a component has no
+    other. Unlike texts all stay, whatever their doc_id.
     """
-    found = near_copies(docs.select("doc_id", "text"), shingle_words, max_bits)
-    kept = (found.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
-            .select(F.col("doc_id").alias("kept_id"), "n"))
+    run = new_run_id()
+    text_hash = lambda text: F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+    prints = fingerprints(docs, shingle_words, text_hash(F.col("text")).alias("text_hash"))
+    texts = prints.groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), "text_hash", "n"))
+    classes = stage(texts.groupBy("fingerprint").agg(first.alias("first")), "fingerprint_classes", run)
+    kept = _labelled(classes, max_bits, run).groupBy("label").agg(F.min("first").alias("first")).select("first.*")
     rows = docs.select(F.struct("*").alias("row"))
-    both = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    both = rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (text_hash(F.col("row.text")) == F.col("text_hash")))
     single = both.where("n = 1").select("row.*")
-    first = both.where("n > 1").groupBy("kept_id").agg(F.first("row").alias("row")).select("row.*")
-    return single.unionByName(first)
+    repeated = both.where("n > 1").groupBy("kept_id", "text_hash").agg(F.first("row").alias("row")).select("row.*")
+    return single.unionByName(repeated)

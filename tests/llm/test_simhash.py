@@ -56,6 +56,17 @@ def test_chains_copies_and_odd_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in simhash.near_copies(docs).collect()})
 
 
+def test_unlike_texts_stay_whatever_their_id(spark):
+    # made-up texts: four without an id, three that share one, and copies of some
+    unlike = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdefg"]
+    rows = [(None, t) for t in unlike[:4]] + [(8, t) for t in unlike[4:]] + [(None, unlike[0]), (8, unlike[4]), (None, unlike[5]), (9, unlike[6]), (3, unlike[1])]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, n string")
+    kept = simhash.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    want = [(None, unlike[0]), (3, unlike[1]), (None, unlike[2]), (None, unlike[3]), *((8, t) for t in unlike[4:])]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[1]) == want
+
+
 def test_links_find_all_close_pairs(spark):
     import random
     rng = random.Random(4)  # made-up fingerprints around a few centres
