@@ -41,7 +41,9 @@ class WordEncoder:
     For tokenizers that split at white space and drop it, the ids of a text are those of
     its words in a row; `exact` says whether a tokenizer does. If it also ignores case
     and parts letters from the signs after them, as `plain` says, a new word is made up
-    from its small letters and its signs, which are mostly known. New words are encoded
+    from its small letters and its signs, which are mostly known. Added tokens such as
+    <|endoftext|> are matched before case is dropped, so a word that holds one in any
+    spelling is encoded as it stands. New words are encoded
     in groups, and all are forgotten at once when there are KNOWN_WORDS of them.
     """
 
@@ -53,6 +55,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.model, self.known = Tokenizer.from_str(tokenizer), {b"": b""}
         self.exact = self._ids([" a\n b\t\tb "]) == [b"".join(self._ids(["a", "b", "b"]))]
+        self.marks = [t.content.encode().lower() for t in self.model.get_added_tokens_decoder().values()]
         self.plain, self.bar = self.exact and self._is_plain(), self._ids([BAR])[0]
 
     @classmethod
@@ -83,7 +86,8 @@ class WordEncoder:
 
     def _parts(self, word: bytes) -> tuple[bytes, bytes]:
         """Two words, the second maybe empty, whose ids in a row are those of the word."""
-        if not self.plain:
+        small = word.lower()
+        if not self.plain or any(mark in small for mark in self.marks):
             return word, b""
         stem = word.rstrip(SIGNS)
         if not stem or not stem.decode()[-1].lower()[-1].isalpha():  # a capital may end in a mark once small

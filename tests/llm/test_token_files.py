@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from busgrid.llm import token_files
 
 TEXTS = [None, "", " \n", "Plain words, it's 42!", "tab\tand\x0bvertical\x1cfile mark\u00a0space\u2003wide", "e\u0301 combining \u0301alone",
-         "ΣΑΣ ΟΔΟΣ", "<|endoftext|> a<|startoftext|>b", "\U0001f600 \U0001f600", "It's IT'S. x'. A|B | c|| (d), 5. a5% ''", "J\u030c, \u0130, \u00c9. \u1e9e!!", "x" * 50_000, "long text " * 30_000]
+         "ΣΑΣ ΟΔΟΣ", "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|> x<|StartOfText|>, (<|EndOfText|>). <|endoftext|>!",
+         "\U0001f600 \U0001f600", "It's IT'S. x'. A|B | c|| (d), 5. a5% ''", "J\u030c, \u0130, \u00c9. \u1e9e!!", "x" * 50_000, "long text " * 30_000]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
