@@ -45,7 +45,7 @@ def _features(block: textscan.Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     if len(begin):
         words = block.hashes(begin, end)
         slots = _slots(words)
-        slots[1:][words[1:] == words[:-1]] = AGAIN
+        slots[block.repeats(begin, words)] = AGAIN
         yield begin, slots
 
 

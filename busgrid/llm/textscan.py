@@ -47,6 +47,14 @@ class Block:
         edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1  # texts lie between spaces
         return edge[::2], edge[1::2]
 
+    def repeats(self, begin: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Whether each word, given by where it begins and its hash or number, equals the one before it in its text."""
+        again = np.zeros(len(words), bool)
+        again[1:] = words[1:] == words[:-1]
+        first = np.searchsorted(begin, self.starts)
+        again[first[first < len(words)]] = False
+        return again
+
 
 def is_space(codes: np.ndarray) -> np.ndarray:
     return (codes == 32) | ((codes >= 9) & (codes <= 13))

@@ -73,7 +73,7 @@ def _read(block: textscan.Block) -> Windows:
         at = np.repeat(b - 1 - first, count) + np.arange(count.sum())
         grams.append((first, count, _slots(block.hashes(at, at + n))))
     number += 1
-    number[1:][number[1:] == number[:-1]] = 0
+    number[block.repeats(begin, number)] = 0
     edge = np.searchsorted(begin, np.append(block.starts, len(block.codes)))
     words, half = np.diff(edge), WINDOW // 2
     windows = np.maximum(1, -(-(words - half) // half))

@@ -20,6 +20,14 @@ def test_words_and_hashes_of_a_block():
     assert len(set.union(*seen.values())) == 3
 
 
+def test_equal_one_word_texts_score_alike():
+    labelled = [(f"{'awful' if i % 2 else 'lovely'} word{i % 7}", i % 2) for i in range(60)]
+    texts = ["awful", "awful", None, "awful", "awful awful", "awful", "lovely"]
+    for scores in (quality.score_texts(texts, *quality.train(labelled)),
+                   toxicity.score_texts(texts, toxicity.train(labelled, turns=(30, 10, 10)))):
+        assert np.ptp(scores[[0, 1, 3, 5]]) < 1e-6 and scores[0] > scores[6]
+
+
 def _accuracy(scored, labels, label):
     rows = scored.where("held_out").join(labels.where(F.col(label).isNotNull()), "doc_id").select("predicted", label).collect()
     assert len(rows) > 300
