@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from busgrid.llm import decontaminate, hosts, mixing, neighbours, quality, sharding, simhash, token_files, toxicity
+from busgrid.llm import decontaminate, hosts, infill, mixing, neighbours, phrases, pieces, quality, sharding, simhash, token_files, toxicity
 from busgrid.plans.storage import new_run_id, table_path
 
 #: What is known of some sites: their verdicts hold, and teach those of others.
@@ -60,3 +60,19 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: how it was cut, and checksums of it and of the text restored from it."""
+    return infill.infill_digests(infill.to_infill(_table(spark, folder, "documents")))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded in SentencePiece ids and decoded again, as counts and checksums."""
+    model = pieces.piece_model()
+    return pieces.piece_digests(pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model))
