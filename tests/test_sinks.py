@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from busgrid.plans import tables
 from busgrid.plans.storage import table_path
@@ -47,7 +48,7 @@ def test_a_feed_day_replaces_itself_alone(spark, data_root, tmp_path):
     # the same feed as if delivered a day before, and an empty delivery of the later day
     before = copy_with(spark, data_root, tmp_path / "b", gps_feed_lines=lines.withColumn("file_name", F.replace("file_name", F.lit("20260304"), F.lit("20260303"))))
     empty = copy_with(spark, data_root, tmp_path / "c", gps_feed_lines=lines.withColumn("line", F.lit("")))
-    stored = lambda: spark.read.schema(tables.MISSRATE_SCHEMA.add("feed_day", "string")).parquet(table_path(spark, "transit_day_report", "missrate")).groupBy("feed_day").count().collect()
+    stored = lambda: spark.read.schema(T.StructType([*tables.MISSRATE_SCHEMA, T.StructField("feed_day", T.StringType())])).parquet(table_path(spark, "transit_day_report", "missrate")).groupBy("feed_day").count().collect()
     first = rows(tables.transit_day_report(spark, before))
     assert first and rows(tables.transit_day_report(spark, day)) == first == rows(tables.transit_day_report(spark, day))
     assert {r.feed_day: r["count"] for r in stored()} == dict.fromkeys(("20260303", "20260304"), sum(first.values()))
