@@ -74,5 +74,4 @@ def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded in SentencePiece ids and decoded again, as counts and checksums."""
-    model = pieces.piece_model()
-    return pieces.piece_digests(pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model))
+    return pieces.piece_digests(pieces.encode_pieces(_table(spark, folder, "documents"), pieces.piece_model(), decoded=True))

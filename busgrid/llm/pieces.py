@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Units remembered by each Python worker; longer ones are encoded anew each time.
-KNOWN_UNITS, UNIT_CHARS = 200_000, 32
-KNOWN_PAIRS = 500_000
+KNOWN_UNITS, UNIT_CHARS = 150_000, 32
+KNOWN_PAIRS = 250_000
+SLICE_BYTES = 2 << 20
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -121,12 +122,13 @@ class PieceEncoder:
         return b"".join([self.known(u) if len(u) <= UNIT_CHARS else self._unit_ids(u) for u in units])
 
 
-def encode_pieces(docs: DataFrame, model: bytes, end_id: int | None = 2) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, end_id: int | None = 2, decoded: bool = False) -> DataFrame:
     """doc_id and ids: every whole text of docs in the model's pieces, followed by end_id.
 
-    Null texts are empty. Repeated rows and rows without a doc_id are encoded each, an
-    empty table gives no rows, and further columns are ignored. A task holds one text and
-    its ids at a time besides the batch that Spark hands it.
+    With `decoded`, also text: what the model's library makes of the ids. Null texts are
+    empty. Repeated rows and rows without a doc_id are encoded each, an empty table gives
+    no rows, and further columns are ignored. A task holds about SLICE_BYTES of ids at a
+    time besides the batch that Spark hands it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     end = b"" if end_id is None else np.array([end_id], "<i4").tobytes()
@@ -134,25 +136,22 @@ def encode_pieces(docs: DataFrame, model: bytes, end_id: int | None = 2) -> Data
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.of(shared.value)
         for part in parts:
-            found = [encoder.encode(text.as_py() or "") + end for text in part.column("text")]
-            edges = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(edges), values)], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
-
-
-def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, ids and text: what the model's library makes of the ids. Null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-
-    def decode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = PieceEncoder.of(shared.value).model
-        for part in parts:
-            texts = pa.array([decoder.decode(ids.as_py() or []) for ids in part.column("ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts], ["doc_id", "ids", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids array<int>, text string")
+            found, size, done = [], 0, 0
+            for i, text in enumerate(part.column("text"), 1):
+                found.append(encoder.encode(text.as_py() or "") + end)
+                size += len(found[-1])
+                if size > SLICE_BYTES or i == len(part):
+                    yield batch(encoder, part.column("doc_id").slice(done, len(found)), found)
+                    found, size, done = [], 0, i
+
+    def batch(encoder: PieceEncoder, doc_ids: pa.Array, found: list[bytes]) -> pa.RecordBatch:
+        edges = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+        columns = [doc_ids, pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(found), "<i4")))]
+        if decoded:
+            columns.append(pa.array([encoder.model.decode(np.frombuffer(ids, "<i4").tolist()) for ids in found], pa.string()))
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"][:len(columns)])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>" + ", text string" * decoded)
 
 
 def piece_digests(decoded: DataFrame) -> DataFrame:

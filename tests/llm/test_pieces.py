@@ -29,7 +29,7 @@ def test_random_texts(encoder):
 
 
 def check(encoder, docs):
-    found = pieces.piece_digests(pieces.decode_pieces(pieces.encode_pieces(docs, pieces.piece_model()), pieces.piece_model())).collect()
+    found = pieces.piece_digests(pieces.encode_pieces(docs, pieces.piece_model(), decoded=True)).collect()
     sha, want = lambda text: hashlib.sha256(text.encode()).hexdigest(), []
     for r in docs.select("doc_id", "text").collect():
         row = encoder.model.encode(r.text or "", add_eos=True)
