@@ -26,7 +26,7 @@ from busgrid.llm.textscan import mix, powers
 from busgrid.plans.storage import new_run_id, stage
 
 LONGEST = 5
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 SALTS = 64
 #: What a byte is: 0 part of a word, 1 a gap between words, 2 the end of a piece, which no phrase crosses.
 KIND = np.zeros(256, np.uint8)
