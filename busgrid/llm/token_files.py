@@ -17,13 +17,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, block int, offset long, length int, ids array<int>"
-BATCH_CHARS = 1_000_000
-KNOWN_WORDS = 500_000
+SLICE_BYTES = 1 << 20
+KNOWN_WORDS = 200_000
 GROUP = 200
 BAR = "|"
 SIGNS = b".,;:!?%&$#*()\""
@@ -44,7 +45,7 @@ class WordEncoder:
     from its small letters and its signs, which are mostly known. Added tokens such as
     <|endoftext|> are matched before case is dropped, so a word that holds one in any
     spelling is encoded as it stands. New words are encoded
-    in groups, and all are forgotten at once when there are KNOWN_WORDS of them.
+    in groups. When KNOWN_WORDS of them are known, those not met since the time before are forgotten.
     """
 
     last: tuple[str, WordEncoder] | None = None
@@ -53,7 +54,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.model, self.known = Tokenizer.from_str(tokenizer), {b"": b""}
+        self.model, self.known, self.older = Tokenizer.from_str(tokenizer), {b"": b""}, {}
         self.exact = self._ids([" a\n b\t\tb "]) == [b"".join(self._ids(["a", "b", "b"]))]
         self.marks = [t.content.encode().lower() for t in self.model.get_added_tokens_decoder().values()]
         self.plain, self.bar = self.exact and self._is_plain(), self._ids([BAR])[0]
@@ -84,42 +85,51 @@ class WordEncoder:
                 found += self._ids(group)
         return found
 
-    def _parts(self, word: bytes) -> tuple[bytes, bytes]:
-        """Two words, the second maybe empty, whose ids in a row are those of the word."""
-        small = word.lower()
-        if not self.plain or any(mark in small for mark in self.marks):
-            return word, b""
-        stem = word.rstrip(SIGNS)
-        if not stem or not stem.decode()[-1].lower()[-1].isalpha():  # a capital may end in a mark once small
-            stem = word
-        # beyond ASCII, marks may join small letters but not capitals
-        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+    def _parts(self, words: set[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
+        """For each word two others, the second maybe empty, whose ids in a row are those of the word."""
+        text = b" ".join(words).lower()
+        marks = [mark for mark in self.marks if mark in text]
+        found = {}
+        for word in words:
+            if not self.plain or marks and any(mark in word.lower() for mark in marks):
+                found[word] = word, b""
+                continue
+            stem = word.rstrip(SIGNS)
+            plain = stem.isascii()
+            # a capital beyond ASCII may end in a mark once small
+            if not (stem[-1:].isalpha() if plain else stem.decode()[-1].lower()[-1].isalpha()):
+                stem = word
+            # beyond ASCII, marks may join small letters but not capitals
+            found[word] = stem.lower() if plain else stem, word[len(stem):]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.exact:
             return self._ids(texts)
-        known, words = self.known, [t.encode().split() for t in texts]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-            known[b""] = b""
-        parts = {w: self._parts(w) for w in set(filterfalse(known.__contains__, chain.from_iterable(words)))}
+        words = [t.encode().split() for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {b"": b""}, self.known
+        known, older = self.known, self.older
+        unseen = set(chain.from_iterable(words)) - known.keys()
+        again = unseen & older.keys()
+        known.update(zip(again, map(older.__getitem__, again), strict=True))
+        parts = self._parts(unseen - again)
         new = list(set(filterfalse(known.__contains__, chain.from_iterable(parts.values()))))
         known.update(zip(new, self._word_ids([w.decode() for w in new]), strict=True))
         known.update({w: known[stem] + known[signs] for w, (stem, signs) in parts.items()})
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
-    held, chars = [], 0
-    for text in texts:
-        if held and chars + len(text) > BATCH_CHARS:
-            yield held
-            held, chars = [], 0
-        held.append(text)
-        chars += len(text)
-    if held:
-        yield held
+def _slices(texts: pa.StringArray) -> Iterator[list[str]]:
+    """The texts of a batch, about SLICE_BYTES at a time."""
+    done, size = 0, 0
+    for i, n in enumerate(pc.binary_length(texts).to_numpy()):
+        if size and size + n > SLICE_BYTES:
+            yield texts.slice(done, i - done).to_pylist()
+            done, size = i, 0
+        size += n
+    yield texts.slice(done).to_pylist()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, text_bytes_per_file: int = 256 << 20) -> None:
@@ -142,7 +152,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, te
         end = np.array([end_id], "<i4").tobytes()
         for part in parts:
             done = 0
-            for texts in _batches(part.column("text").to_pylist()):
+            for texts in _slices(part.column("text")):
                 ids = [x + end for x in encoder.encode(texts)]
                 n, edges = len(ids), np.cumsum([0, *(len(x) // 4 for x in ids)])
                 yield pa.RecordBatch.from_arrays([
