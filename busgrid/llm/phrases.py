@@ -13,12 +13,12 @@ is never needed to grow, but shows whether a phrase is but a part of a longer on
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ from busgrid.llm.textscan import mix, powers
 from busgrid.plans.storage import new_run_id, stage
 
 LONGEST = 5
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 SALTS = 64
+OFTEN = 1 << 23
 #: What a byte is: 0 part of a word, 1 a gap between words, 2 the end of a piece, which no phrase crosses.
 KIND = np.zeros(256, np.uint8)
 KIND[[9, 32]] = 1
@@ -119,37 +120,70 @@ def _chunks(part: pa.RecordBatch) -> Iterator[Words]:
         done = end
 
 
+def _keys(part: pa.RecordBatch) -> dict[int, np.ndarray]:
+    """The hashes of phrases (lang, text, size) by size."""
+    found = {}
+    for size in np.unique(part.column("size")).tolist():
+        rows = part.filter(pc.equal(part.column("size"), size))
+        found[size] = np.concatenate([words.keys(size)[np.flatnonzero(np.diff(words.owner, prepend=-1))] for words in _chunks(rows)])
+    return found
+
+
 def _sets(rows: list[Row]) -> dict[int, Keys]:
-    """The hashes of phrases (lang, phrase, size) by size."""
-    found = defaultdict(list)
-    for r in rows:
-        found[r.size].append(r)
-    return {size: Keys(np.concatenate([words.keys(size)[np.flatnonzero(np.diff(words.owner, prepend=-1))] for words in _chunks(pa.RecordBatch.from_pydict(
-        {"lang": [r.lang for r in some], "text": pa.array([r.phrase for r in some], pa.string())}))])) for size, some in found.items()}
+    """The hashes of chosen phrases as sets."""
+    part = pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in (("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()))], ["lang", "text", "size"])
+    return {size: Keys(keys) for size, keys in _keys(part).items()}
+
+
+def _often(known: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true at the hash of every known phrase.
+
+    What it has false cannot be part of a frequent phrase. The more phrases are known, the
+    fewer it rules out; counts are the same in any case.
+    """
+    def places(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for keys in _keys(part).values():
+                at = np.unique(keys & np.uint64(OFTEN - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array((at & 63).astype(np.int32))], ["slot", "bit"])
+
+    slots = (known.where(F.col("size").between(1, LONGEST - 1)).select("lang", F.col("phrase").alias("text"), "size")
+             .mapInArrow(places, "slot long, bit int").groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).collect())
+    table = np.zeros(OFTEN >> 6, "<i8")
+    table[[r.slot for r in slots]] = [r.bits for r in slots]
+    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
 
 
-def _count(texts: DataFrame, extend: list[Row] | None, also: list[Row]) -> DataFrame:
-    """lang, phrase, size and n: how often each extension of some phrases occurs, and each phrase of `also`.
+def _count(texts: DataFrame, known: DataFrame | None = None, extend: list[Row] | None = None, also: list[Row] | None = None) -> DataFrame:
+    """lang, phrase, size and n: how often each extension of some known phrases occurs, and each phrase of `also`.
 
-    Without `extend`, words are counted, and all of a language's words as the empty phrase.
+    Up to the size of the shortest phrase not extended yet, all frequent phrases are known;
+    extensions with an unknown part of that size are left out. Without known phrases, words
+    are counted, and all of a language's words as the empty phrase.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((extend and _sets(extend), _sets(also)))
+    full = extend and known.where(~F.col("done") & F.col("size").between(1, LONGEST - 1)).agg(F.min("size")).first()[0]
+    shared = texts.sparkSession.sparkContext.broadcast((_sets(extend or []), _sets(also or []), _often(known) if extend else None))
+    start = known is None
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grown, asked = shared.value
+        grown, asked, often = shared.value
         for words in (w for part in parts for w in _chunks(part) if len(w.words)):
             for size in range(1, LONGEST + 1):
-                mark = np.full(max(len(words.words) - size + 1, 0), extend is None and size == 1)
-                if grown and size - 1 in grown and len(mark):
+                mark = np.full(max(len(words.words) - size + 1, 0), start and size == 1)
+                if size - 1 in grown and len(mark):
                     hit = grown[size - 1].has(words.keys(size - 1))
                     mark |= hit[:-1] | hit[1:] if size > 2 else hit[:-1]
+                    part = min(size - 1, full)
+                    frequent = often[words.keys(part) & np.uint64(OFTEN - 1)]
+                    for i in range(size - part + 1):
+                        mark &= frequent[i:i + len(mark)]
                 if size in asked and len(mark):
                     mark |= asked[size].has(words.keys(size))
                 at = np.flatnonzero(mark & words.whole(size))
                 if len(at):
                     _, one, n = np.unique(words.keys(size)[at], return_index=True, return_counts=True)
                     yield rows(words, words.owner[at[one]], words.phrases(at[one], size), size, n)
-            if extend is None:
+            if start:
                 owners, n = np.unique(words.owner, return_counts=True)
                 yield rows(words, owners, pa.array([""] * len(owners)), 0, n)
 
@@ -207,7 +241,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, batch: int
     run = new_run_id()
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     often = (F.col("n") >= least) | (F.col("size") == 0)
-    known, passes = stage(_count(texts, None, []).where(often).withColumn("done", F.lit(False)), "phrases_0", run), 0
+    known, passes = stage(_count(texts).where(often).withColumn("done", F.lit(False)), "phrases_0", run), 0
     while True:
         passes += 1
         scored = stage(_scored(known), f"scored_{passes}", run)
@@ -227,6 +261,6 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, batch: int
             also = parts.distinct().limit(batch).select("lang", "phrase", (F.size(F.split("phrase", " "))).alias("size")).collect()
         if not extend and not also:
             return ranked.select("lang", "rank", "phrase", F.col("n").alias("a"), F.col("cut.left").alias("l"), F.col("cut.right").alias("r"), F.col("total").alias("n"), F.col("cut.score").alias("score"))
-        found = _count(texts, extend, also).where(often).withColumn("done", F.lit(False))
+        found = _count(texts, known, extend, also).where(often).withColumn("done", F.lit(False))
         known = stage(known.unionByName(found).unionByName(chosen.withColumn("done", F.lit(True)))
                       .groupBy("lang", "phrase", "size").agg(F.max("n").alias("n"), F.max("done").alias("done")), f"phrases_{passes}", run)

@@ -35,7 +35,7 @@ def made_up_texts():
     """Invented words with some fixed phrases among them."""
     rng = random.Random(11)
     common = ["De", "la", "été", "no", "x", "big", "red", "fox", "中文", "a b"]
-    fixed = ["new york city", "New  York\tCity hall", "x x x", "red fox jumps over it", "fox jumps over it now then"]
+    fixed = ["no zig zag", "new york city", "New  York\tCity hall", "x x x", "red fox jumps over it", "fox jumps over it now then"]
     for i in range(600):
         words = [rng.choice(fixed) if rng.random() < 0.2 else rng.choice(common) if rng.random() < 0.7 else f"w{rng.randrange(300)}" for _ in range(rng.randrange(60))]
         yield rng.choice(["en", "fr", None]), "".join(w + rng.choice([" ", " ", " ", "  ", "\t", ", ", ".", "\r\n"]) for w in words)
