@@ -19,9 +19,9 @@ from busgrid.operators import matching, network, quality, reports, service, spat
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
-from busgrid.plans.storage import new_run_id, table_path
+from busgrid.plans.storage import new_run_id, stage, table_path
 from busgrid.sources import sinks
-from busgrid.sources.feed import parse_feed_lines
+from busgrid.sources.feed import number_lines, parse_feed_lines, read_feed_files
 from busgrid.sources.pings import normalize_pings as _normalize
 from busgrid.sources.pings import rejected_pings as _rejected
 
@@ -58,6 +58,17 @@ def read_pings(spark, folder):
     return messages
 
 
+def feed_messages(spark, feed_folder):
+    """GPS messages of a folder of raw JSON-lines files, with the file and line that each stands in.
+
+    Lines that are no JSON object are stored as rejected_feed_file_lines with the reason.
+    """
+    lines = number_lines(stage(read_feed_files(spark, feed_folder), "feed_lines", new_run_id()))
+    messages, rejected = parse_feed_lines(lines)
+    _written(spark, rejected, "rejected_feed_file_lines", None, rejected.columns)
+    return messages
+
+
 def normalize_pings(spark, folder):
     _written(spark, _rejected(table(spark, folder, "bus_gps"), DEFAULT.tz), "normalize_pings/rejected_pings", None,
              ["id", "received_at", "gpsMonitorId", "reason"])
@@ -437,6 +448,7 @@ def transit_day_report(spark, folder):
     lines = table(spark, folder, "gps_feed_lines")
     day = lines.agg(F.max(F.regexp_extract("file_name", r"(?<![0-9])(20[0-9]{2}-?[0-9]{2}-?[0-9]{2})(?![0-9])", 1))).first()[0] or "unknown"
     messages, bad_lines = parse_feed_lines(lines)
+    messages = stage(messages, "messages", new_run_id())  # each line is parsed once for the chain and the rejected pings
     root = table_path(spark, "transit_day_report")
     sinks.write_part(bad_lines, f"{root}/rejected_lines", "feed_day", day)
     c = GpsChain(_normalize(messages, DEFAULT.tz), lookups(spark, folder))

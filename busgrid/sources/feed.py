@@ -1,16 +1,18 @@
 """The raw JSON-lines feed of the on-board units.
 
-A feed folder is kept as a table of lines (file_name, line_no, line). Each line
-should hold one JSON object with the 21 text fields of a GPS message; lines that
+The feed comes as a folder of text files or as a table of their lines (file_name,
+line_no, line). Each line should hold one JSON object with the 21 text fields of a GPS message; lines that
 do not are quarantined with a reason instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busgrid.operators.lookup import bounded_broadcast
+
 # The 21 fields of a GPS message, in the units' order.
 MESSAGE_FIELDS = [
     "id", "gpsDate", "gpsMonitorId", "gpsDataSequence", "gpsCmd", "gpsHHMMSS", "validateFlag",
@@ -32,6 +34,37 @@ def read_feed_lines(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files below a folder: file_name, block, place and line.
+
+    file_name is the path below the folder. Lines end at LF, CR LF or CR alone, and a
+    byte-order mark that opens a file is left out. Large files are read in blocks by several
+    tasks; place rises line by line within a block. It can change from one read to the
+    next, so store the result before its lines are numbered. As everywhere in Spark, files
+    and folders whose names begin with a dot or an underscore are passed over.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = files.makeQualified(hadoop).toUri().getPath().rstrip("/")
+    path = F.regexp_replace("_metadata.file_path", "^[^/:]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.substr(path, F.lit(len(root) + 2)).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """file_name, line_no and line of stored feed lines: each block goes on where those before it end.
+
+    Only the blocks' sizes are added up, one row for each; no file is read by one task.
+    """
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    shift = blocks.select("file_name", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(bounded_broadcast(shift), ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def _objects(text: Column) -> Column:
     """The messages in a text that lists JSON objects; null if it isn't such a list."""
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(message_schema()), {"allowSingleQuotes": "false"})
