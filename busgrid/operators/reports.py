@@ -150,3 +150,19 @@ def approx_devices_per_line_hour(line_pings: DataFrame, p: Params = DEFAULT) ->
         F.count("*").alias("n_pings"), F.approx_count_distinct("device_id", 0.01).alias("approx_devices"))
 
 
+
+
+def delay_trend(history: DataFrame) -> DataFrame:
+    """Per link and date, the share of delayed runs, beside that of all earlier dates.
+
+    history has the columns of the delay report; rows that are equal throughout count
+    once. Hours weigh by their runs. A share over no runs is null. Only rows of earlier
+    dates enter earlier_runs and earlier_rate, so a later date changes none of them.
+    """
+    link = ["buslineno", "startstop", "endstop"]
+    days = (history.select(*DELAY_COLUMNS).distinct().groupBy(*link, "curdate")
+            .agg(F.sum("count").cast("bigint").alias("n_runs"), F.sum(F.col("rate") * F.col("count")).alias("delayed")))
+    earlier = Window.partitionBy(*link).orderBy("curdate").rowsBetween(Window.unboundedPreceding, -1)
+    share = lambda delayed, runs: F.when(F.col(runs) > 0, F.col(delayed) / F.col(runs))
+    return (days.select("*", F.coalesce(F.sum("n_runs").over(earlier), F.lit(0)).alias("earlier_runs"), F.sum("delayed").over(earlier).alias("earlier_delayed"))
+            .select(*link, "curdate", "n_runs", share("delayed", "n_runs").alias("rate"), "earlier_runs", share("earlier_delayed", "earlier_runs").alias("earlier_rate")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busgrid.functions.timecols import service_date
-from busgrid.operators import matching, network, quality, reports, service, spatial, tracks, trips
+from busgrid.operators import fleet, matching, network, quality, reports, service, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
@@ -403,6 +403,17 @@ def line_running_times(spark, folder):
     return service.running_times(c.timelines, c.lookups.stops)
 
 
+def infer_vehicle_lines(spark, folder):
+    """The line that each device drives by the stops it passes, and whether the vehicle table agrees."""
+    c = chain(spark, folder)
+    return fleet.infer_lines(c.sessions, c.lookups.stop_cells, c.lookups.vehicles)
+
+
+def delay_trend_report(spark, folder):
+    """Merges the new days into the delay history, then compares each date with all before it."""
+    return reports.delay_trend(upsert_delay_history(spark, folder))
+
+
 # --- whole jobs -------------------------------------------------------------------
 
 WAITTIME_SCHEMA = T.StructType([
