@@ -222,11 +222,16 @@ def rejected_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> D
     return d.select(*TRIP, "line_id", "direction", reason.alias("reason"))
 
 
-def link_runs(timelines: DataFrame) -> DataFrame:
-    """Runs over stop-to-stop links: successive timeline rows whose seq rises by exactly 1. seq is that of from_stop."""
+def link_runs(timelines: DataFrame, observed_only: bool = False) -> DataFrame:
+    """Runs over stop-to-stop links: successive timeline rows whose seq rises by exactly 1. seq is that of from_stop.
+
+    observed_only leaves out runs with a filled-in time at either end.
+    """
     w = Window.partitionBy(*TRIP).orderBy("pos")
-    t = timelines.select("*", F.lead(F.struct("seq", "stop_name", "ts_ms")).over(w).alias("__n"))
+    t = timelines.select("*", F.lead(F.struct("seq", "stop_name", "ts_ms", "origin")).over(w).alias("__n"))
     t = t.filter(F.col("__n.seq") == F.col("seq") + 1)
+    if observed_only:
+        t = t.filter((F.col("origin") == "observed") & (F.col("__n.origin") == "observed"))
     return t.select(*TRIP, "pos", "line_id", "route_direction", "seq", F.col("stop_name").alias("from_stop"),
                     F.col("ts_ms").alias("from_ms"), F.col("__n.stop_name").alias("to_stop"),
                     F.col("__n.ts_ms").alias("to_ms"),

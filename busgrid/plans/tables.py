@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busgrid.functions.timecols import service_date
-from busgrid.operators import fleet, matching, network, quality, reports, service, spatial, tracks, trips
+from busgrid.operators import fleet, forecast, matching, network, quality, reports, service, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
@@ -409,6 +409,12 @@ def infer_vehicle_lines(spark, folder):
     return fleet.infer_lines(c.sessions, c.lookups.stop_cells, c.lookups.vehicles)
 
 
+def predict_link_times(spark, folder):
+    """Forecasts for the last day's runs between stops, from a model of the days before."""
+    c = chain(spark, folder)
+    return forecast.forecast_last_day(stage(matching.link_runs(c.timelines, observed_only=True), "observed_runs", c.run_id))
+
+
 def delay_trend_report(spark, folder):
     """Merges the new days into the delay history, then compares each date with all before it."""
     return reports.delay_trend(upsert_delay_history(spark, folder))
