@@ -13,13 +13,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, rare_rows: int = 0,
-                   max_chars: int = 20_000) -> list[tuple[str, int]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, rare_rows: int = 0) -> list[tuple[str, int]]:
     """A bounded sample of labelled texts outside the held-out fifth, in a fixed order.
 
     At most `rows` rows of label 0 or 1 are taken, by a hash of the document id, and
-    up to `rare_rows` more of label 1. Texts over max_chars are left out, so that
-    rows * max_chars bounds what reaches the driver; null labels and texts too.
+    up to `rare_rows` more of label 1, each with its whole text. Null labels and null texts
+    are left out.
     """
     known = (labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1) & F.col("id").isNotNull() & ~held_out(F.col("id"))))
@@ -29,5 +28,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, ra
         picked = picked.union(known.where("label = 1").orderBy(*order).limit(rare_rows))
     picked = F.broadcast(picked.groupBy("id").agg(F.max("label").alias("label")))  # rows + rare_rows at most
     texts = (docs.select(F.col("doc_id").alias("id"), "text").join(picked, "id")
-             .where(F.length("text") <= max_chars).select("id", "text", "label"))
+             .where(F.col("text").isNotNull()).select("id", "text", "label"))
     return [(r.text, r.label) for r in sorted(texts.collect(), key=lambda r: (r.id, r.text))]

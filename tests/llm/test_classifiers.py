@@ -28,6 +28,14 @@ def test_equal_one_word_texts_score_alike():
         assert np.ptp(scores[[0, 1, 3, 5]]) < 1e-6 and scores[0] > scores[6]
 
 
+def test_long_texts_teach_too(spark):
+    """Only invented texts of over 20,000 characters carry the signal."""
+    rows = [(i, f"{'lorem' if i % 2 else 'ipsum'} word{i % 7} " * 2500, i % 2) for i in range(60)]
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, quality int")
+    assert min(len(r[1]) for r in rows) > 20_000
+    assert all((r.score > 0.5) == r.doc_id % 2 for r in quality.score_quality(docs, labels).collect())
+
+
 def _accuracy(scored, labels, label):
     rows = scored.where("held_out").join(labels.where(F.col(label).isNotNull()), "doc_id").select("predicted", label).collect()
     assert len(rows) > 300
