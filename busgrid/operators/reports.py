@@ -43,15 +43,21 @@ def stop_arrivals(runs: DataFrame) -> DataFrame:
                     "startstop", "endstop", "arr_ms")
 
 
+def _date(rows: DataFrame, ms: str, p: Params) -> F.Column:
+    """The date that each row counts for: its curdate if it has one, else that of the time in `ms`."""
+    return F.col("curdate") if "curdate" in rows.columns else report_date(F.col(ms), p.tz)
+
+
 def headways(arrivals: DataFrame, p: Params = DEFAULT, by_day: bool = False) -> DataFrame:
     """Time until the next arrival at the same key: the waittime report.
 
     Keys are (line, previous stop, stop), and also the date when by_day. Keys with
     fewer than min_arrivals arrivals give nothing; every other arrival but the
-    last of its key gives one row. Equal times stay separate (wait 0).
+    last of its key gives one row. Equal times stay separate (wait 0). Arrivals that
+    have a curdate keep it.
     """
     a = arrivals.select("line_id", "startstop", "endstop", "arr_ms",
-                        report_date(F.col("arr_ms"), p.tz).alias("curdate"))
+                        _date(arrivals, "arr_ms", p).alias("curdate"))
     keys = ["line_id", "startstop", "endstop"] + (["curdate"] if by_day else [])
     bucket_ms = p.bucket_s * 1000
     a = a.withColumn("__tb", F.floor(F.col("arr_ms") / F.lit(bucket_ms)).cast("long"))
@@ -91,12 +97,13 @@ def delay_rates(runs: DataFrame, p: Params = DEFAULT, by_date: bool = False) ->
     """Per link and hour of day: baseline, mean run, count and share of delayed runs.
 
     The baseline is the link's fastest run over the whole input, or over the
-    run's date when by_date. curdate is the date of the group's latest arrival.
+    run's date when by_date: its curdate if it has one, else the date of its arrival.
+    Otherwise curdate is the date of the group's latest arrival.
     """
     r = runs.withColumn("curtime", hour_of_day(F.col("to_ms"), p.tz))
     extra = []
     if by_date:
-        r = r.withColumn("curdate", report_date(F.col("to_ms"), p.tz))
+        r = r.withColumn("curdate", _date(runs, "to_ms", p))
         extra = ["curdate"]
     r = _with_baseline(r, extra)
     delayed = (F.col("travel_ms") > F.col("stdtime") * p.delay_factor).cast("int")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from busgrid.functions.timecols import service_date
 from busgrid.operators.lookup import bounded_broadcast
 from busgrid.operators.ordered import UNBOUNDED, join_summary
 from busgrid.params import DEFAULT, Params
@@ -23,9 +24,12 @@ def with_time_bucket(df: DataFrame, bucket_s: int) -> DataFrame:
     return df.withColumn(TB, F.floor(F.col("ts_ms") / F.lit(bucket_s * 1000)).cast("long"))
 
 
-def _gap_cut(later: F.Column, earlier: F.Column, max_gap_s: int) -> F.Column:
-    """1 where two successive fixes are more than max_gap_s whole seconds apart."""
-    return F.when(F.floor((later - earlier) / 1000) > max_gap_s, 1).otherwise(0)
+def _cut(later: F.Column, earlier: F.Column, p: Params) -> F.Column:
+    """1 where two successive fixes are more than max_gap_s whole seconds apart, or on two dates if these are cut."""
+    apart = F.floor((later - earlier) / 1000) > p.max_gap_s
+    if p.cut_by_date:
+        apart = apart | (service_date(later, p.tz) != service_date(earlier, p.tz))
+    return F.when(apart, 1).otherwise(0)
 
 
 def _ordered_tracks(pings: DataFrame, p: Params) -> DataFrame:
@@ -34,7 +38,7 @@ def _ordered_tracks(pings: DataFrame, p: Params) -> DataFrame:
     w = Window.partitionBy("device_id", TB).orderBy("ts_ms", "ping_id")
     d = d.select("*", F.row_number().over(w).alias("__rn"), F.lag("ts_ms").over(w).alias("__prev"))
     d = d.withColumn("__cut", F.when(F.col("__prev").isNull(), 0)
-                     .otherwise(_gap_cut(F.col("ts_ms"), F.col("__prev"), p.max_gap_s)))
+                     .otherwise(_cut(F.col("ts_ms"), F.col("__prev"), p)))
     d = d.withColumn("__cuts", F.sum("__cut").over(w.rowsBetween(UNBOUNDED, 0)))
     s = d.groupBy("device_id", TB).agg(
         F.count("*").alias("__n"), F.min("ts_ms").alias("__lo"), F.max("ts_ms").alias("__hi"),
@@ -42,7 +46,7 @@ def _ordered_tracks(pings: DataFrame, p: Params) -> DataFrame:
     cw = Window.partitionBy("device_id").orderBy(TB)
     before = cw.rowsBetween(UNBOUNDED, -1)
     prev_hi = F.lag("__hi").over(cw)
-    s = s.withColumn("__edge", F.when(prev_hi.isNull(), 1).otherwise(_gap_cut(F.col("__lo"), prev_hi, p.max_gap_s)))
+    s = s.withColumn("__edge", F.when(prev_hi.isNull(), 1).otherwise(_cut(F.col("__lo"), prev_hi, p)))
     s = s.select(
         "device_id", TB,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
@@ -64,7 +68,7 @@ def order_tracks(pings: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
 
 def sessionize(pings: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """Cut tracks where successive fixes are more than max_gap_s apart (whole seconds).
+    """Cut tracks where successive fixes are more than max_gap_s apart (whole seconds), or by date.
 
     session_no counts a device's pieces 1, 2, ... in time order; pieces with
     fewer than min_pings pings are then dropped without renumbering. ping_no

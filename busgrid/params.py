@@ -12,6 +12,7 @@ class Params:
     cell_m          edge of a grid cell in metres; stop matching joins on cells
     delay_factor    a run is delayed when slower than this times the link's fastest run
     max_gap_s       a track is cut into sessions where two pings are more than this apart
+    cut_by_date     also cut tracks where the date changes, so that each date stands alone
     min_pings       tracks and sessions with fewer pings than this are dropped
     min_stop_pings  trips need this many pings in stop cells
     max_step_s      interpolated and extrapolated stop steps must be shorter than this
@@ -28,6 +29,7 @@ class Params:
     cell_m: int = 100
     delay_factor: float = 1.5
     max_gap_s: int = 3600
+    cut_by_date: bool = False
     min_pings: int = 4
     min_stop_pings: int = 2
     max_step_s: int = 600

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busgrid.functions.timecols import report_date
 from busgrid.operators import matching, network, reports, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.storage import new_run_id, stage
@@ -153,11 +154,20 @@ class GpsChain:
     def arrivals(self) -> DataFrame:
         return reports.stop_arrivals(self.runs)
 
+    @cached_property
+    def session_dates(self) -> DataFrame:
+        """The date on which each session starts."""
+        return self.sessions.groupBy("device_id", "session_no").agg(report_date(F.min("ts_ms"), self.params.tz).alias("curdate"))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """Where tracks are cut by date, rows count for their session's date, even if a stop's estimated time is past midnight."""
+        return rows.join(self.session_dates, ["device_id", "session_no"]) if self.params.cut_by_date else rows
+
     def headways(self, by_day: bool = False) -> DataFrame:
-        return reports.headways(self.arrivals, self.params, by_day)
+        return reports.headways(self._dated(self.arrivals), self.params, by_day)
 
     def delay_rates(self, by_date: bool = False) -> DataFrame:
-        return reports.delay_rates(self.runs, self.params, by_date)
+        return reports.delay_rates(self._dated(self.runs), self.params, by_date)
 
     @cached_property
     def terminus_distance(self) -> DataFrame:

@@ -9,12 +9,13 @@ under the session's checkpoint folder and return what was written.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from busgrid.functions.timecols import service_date
+from busgrid.functions.timecols import report_date, service_date
 from busgrid.operators import fleet, forecast, matching, network, quality, reports, service, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
@@ -476,29 +477,20 @@ def transit_day_report(spark, folder):
 
 
 def multi_day_reports(spark, folder):
-    """Run the daily job once per service date of a multi-day message table.
+    """The daily job for every service date of a multi-day message table, in one run of the chain.
 
-    Pings go to the date of their fix; each date's chain sees only that date's
-    pings, so no session, trip or baseline spans two dates. Both reports are
-    stored by that date, and a rerun replaces the dates it has and no others.
+    Pings count for the date of their fix. Tracks are cut where the date changes and
+    reports are grouped by date, so no session, trip or baseline spans two dates. Both
+    reports are stored by date, and a rerun replaces the dates it has and no others.
     """
-    p = DEFAULT
-    raw = table(spark, folder, "bus_gps")
-    pings = _normalize(raw, p.tz).withColumn("service_date", service_date(F.col("ts_ms"), p.tz))
-    by_date = table_path(spark, "multi_day_reports", "pings", new_run_id())
-    sinks.write_table(pings, by_date, partition_by=("service_date",))
-    pings = spark.read.schema(pings.schema).parquet(by_date)
+    p = replace(DEFAULT, cut_by_date=True)
+    raw, root = table(spark, folder, "bus_gps"), table_path(spark, "multi_day_reports")
     _written(spark, _rejected(raw, p.tz), "multi_day_reports/rejected_pings", None,
              ["id", "received_at", "gpsMonitorId", "reason"])
-    lk, root = lookups(spark, folder, p), table_path(spark, "multi_day_reports")
-    out = spark.createDataFrame([], MISSRATE_SCHEMA)
-    for (day,) in pings.select("service_date").distinct().orderBy("service_date").collect():
-        c, label = GpsChain(pings.filter(F.col("service_date") == F.lit(day)).drop("service_date"), lk, p), day.strftime("%Y/%m/%d")
-        sinks.write_part(c.headways().select(*reports.HEADWAY_COLUMNS).drop("curdate"), f"{root}/waittime", "curdate", label)
-        part = sinks.write_part(c.delay_rates().select(*reports.DELAY_COLUMNS).drop("curdate"), f"{root}/missrate", "curdate", label)
-        out = out.unionByName(spark.read.schema(_without(MISSRATE_SCHEMA, "curdate")).parquet(part).withColumn("curdate", F.lit(label)))
-    return out
-
-
-def _without(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema if f.name != name])
+    c = GpsChain(_normalize(raw, p.tz), lookups(spark, folder, p), p)
+    dates = [day for (day,) in c.bucketed_pings.select(report_date(F.col("ts_ms"), p.tz)).distinct().collect()]
+    waits = stage(c.headways(by_day=True).select(*reports.HEADWAY_COLUMNS), "waittime", c.run_id)
+    rates = stage(c.delay_rates(by_date=True).select(*reports.DELAY_COLUMNS), "missrate", c.run_id)
+    sinks.write_dates(waits, f"{root}/waittime", dates)
+    sinks.write_dates(rates, f"{root}/missrate", dates)
+    return rates

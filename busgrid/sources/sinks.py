@@ -35,6 +35,14 @@ def write_part(df: DataFrame, path: str, key: str, value: str) -> str:
     return folder
 
 
+def write_dates(df: DataFrame, path: str, dates: list[str], key: str = "curdate") -> None:
+    """Replace the given dates of a table by df, a stored table; dates without rows in df end up empty, others stay."""
+    write_partitioned(df, path, key)
+    held = {day for (day,) in df.select(key).distinct().collect()}
+    for day in set(dates) - held:
+        write_part(df.drop(key).limit(0), path, key, day)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                properties: dict | None = None, batchsize: int = 1000) -> None:
     """Write a report into a database table through Spark's JDBC writer.

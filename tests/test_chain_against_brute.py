@@ -1,13 +1,15 @@
 """The Spark chain against the plain-Python version on whole small tables."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from busgrid.operators import reports
 from busgrid.plans import tables
+from busgrid.plans.storage import table_path
 from tests import brute
 
 
@@ -62,6 +64,23 @@ def test_delay_rates(case):
     assert _round(got) == _round(brute.delay_rates(exp["runs"]))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_each_date_equals_a_run_of_its_own(spark, data_root, scale):
+    folder, by_date = os.path.join(data_root, scale), defaultdict(list)
+    for message in _rows(folder, "bus_gps"):
+        for ping in brute.normalize([message]):
+            by_date[brute.date_of(ping[4])].append(message)
+    rates, waits = [], []
+    for day, messages in by_date.items():
+        runs = brute.run_chain(messages, _rows(folder, "bus_stops"), _rows(folder, "bus_vehicles"))["runs"]
+        rates += [(*r[:6], day, *r[7:]) for r in brute.delay_rates(runs)]
+        waits += [(*r[:5], day) for r in brute.headways(brute.arrivals(runs))]
+    got = tables.multi_day_reports(spark, folder).select(*reports.DELAY_COLUMNS).collect()
+    assert rates and _round(got) == _round(rates)
+    stored = spark.read.schema(tables.WAITTIME_SCHEMA).parquet(table_path(spark, "multi_day_reports", "waittime"))
+    assert _round(stored.where(F.col("curdate").isin(*by_date)).select(*reports.HEADWAY_COLUMNS).collect()) == _round(waits)
+
+
 @pytest.mark.parametrize("variant", [dict(mode="sliding"), dict(flush=True), dict(trim=True)])
 def test_variants(spark, data_root, variant):
     folder = os.path.join(data_root, "sf0.001")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from busgrid.plans import tables
 from busgrid.plans.storage import table_path
+from busgrid.sources import sinks
 from busgrid.sources.pings import normalize_pings
 
 
@@ -63,6 +64,13 @@ def test_multi_day_rerun_replaces_its_dates(spark, data_root):
     assert len({r[3] for r in first}) >= 2
 
 
+def test_given_dates_are_replaced_even_by_nothing(spark, tmp_path):
+    path, rates = str(tmp_path / "rates"), lambda *rows: spark.createDataFrame(list(rows), "n int, curdate string")
+    sinks.write_dates(rates((1, "2026/03/01"), (2, "2026/03/02"), (3, "2026/03/03")), path, ["2026/03/01", "2026/03/02", "2026/03/03"])
+    sinks.write_dates(rates((4, "2026/03/02")), path, ["2026/03/02", "2026/03/03"])
+    assert rows(spark.read.schema("n int, curdate string").parquet(path)) == Counter([("2026/03/01", 1), ("2026/03/02", 4)])
+
+
 def test_history_and_integrity_tables_are_stored(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     merged = rows(tables.upsert_delay_history(spark, folder))
