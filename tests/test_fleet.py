@@ -43,24 +43,30 @@ def test_delay_trend_looks_back_only(spark):
     assert trend([*rows, ("1", "A", "B", 1, 1, 7, "2026/03/03", 9, 0.25)]) == want | {("B", "2026/03/03", 9, 0.25, 9, 2 / 9)}
 
 
-def test_positions_survive_a_restart(spark, data_root, tmp_path):
-    gps = table(spark, data_root, "odd", "bus_gps").repartition(6, "id", "received_at")
-    vehicles = tables.lookups(spark, os.path.join(data_root, "odd")).vehicles
-    gps.write.parquet(str(tmp_path / "all"))
-    files = sorted(f for f in os.listdir(tmp_path / "all") if f.endswith(".parquet"))
-    (tmp_path / "landing").mkdir()
-    live, checkpoint = str(tmp_path / "positions"), str(tmp_path / "checkpoint")
-    assert jobs.current_positions(spark, live, vehicles).count() == 0
-    for some in (files[:2], files[2:3], [], files[3:]):  # the stream ends and starts again between these
+def run_with_restarts(spark, gps, job, folder):
+    """Feeds gps to a streaming job that ends and starts again several times, and runs its last batch twice."""
+    gps.write.parquet(str(folder / "all"))
+    files = sorted(f for f in os.listdir(folder / "all") if f.endswith(".parquet"))
+    (folder / "landing").mkdir()
+    live, checkpoint = str(folder / "live"), str(folder / "checkpoint")
+    for some in (files[:2], files[2:3], [], files[3:]):
         for name in some:
-            os.link(tmp_path / "all" / name, tmp_path / "landing" / name)
-        stream = spark.readStream.schema(gps.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
-        jobs.live_positions(stream, live, checkpoint).awaitTermination()
+            os.link(folder / "all" / name, folder / "landing" / name)
+        stream = spark.readStream.schema(gps.schema).option("maxFilesPerTrigger", 1).parquet(str(folder / "landing"))
+        job(stream, live, checkpoint).awaitTermination()
     # a last batch that failed before its end was noted runs again
-    last = max(os.listdir(tmp_path / "checkpoint" / "commits"), key=lambda f: int(f) if f.isdigit() else -1)
+    last = max(os.listdir(folder / "checkpoint" / "commits"), key=lambda f: int(f) if f.isdigit() else -1)
     for name in (last, f".{last}.crc"):
-        os.remove(tmp_path / "checkpoint" / "commits" / name)
-    jobs.live_positions(stream, live, checkpoint).awaitTermination()
+        os.remove(folder / "checkpoint" / "commits" / name)
+    job(stream, live, checkpoint).awaitTermination()
+    return live
+
+
+def test_positions_survive_a_restart(spark, data_root, tmp_path):
+    gps = table(spark, data_root, "odd", "bus_gps").repartition(6, "id", "received_at")
+    vehicles = tables.lookups(spark, os.path.join(data_root, "odd")).vehicles
+    assert jobs.current_positions(spark, str(tmp_path / "none"), vehicles).count() == 0
+    live = run_with_restarts(spark, gps, jobs.live_positions, tmp_path)
     want = {}
     for r in tables.assign_tiles(spark, os.path.join(data_root, "odd")).where("tile_id is not null").collect():
         want[r.device_id] = max(want.get(r.device_id, (-1,)), (r.ts_ms, r.ping_id, r.lon, r.lat))
@@ -68,3 +74,15 @@ def test_positions_survive_a_restart(spark, data_root, tmp_path):
     rows = jobs.current_positions(spark, live, vehicles).collect()
     assert {r.device_id: (r.ts_ms, r.ping_id, r.lon, r.lat) for r in rows} == want and len(rows) == len(want) > 3
     assert all(r.line_id == lines.get(r.device_id) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_sessions_survive_a_restart(spark, data_root, tmp_path, folder):
+    gps = table(spark, data_root, folder, "bus_gps").repartition(6, "id", "received_at")
+    vehicles = tables.lookups(spark, os.path.join(data_root, folder)).vehicles
+    assert jobs.current_sessions(spark, str(tmp_path / "none"), vehicles).count() == 0
+    live = run_with_restarts(spark, gps, jobs.stream_sessions, tmp_path)
+    columns = ["device_id", "session_no", "n_pings", "start_ms", "end_ms", "line_id"]
+    got = jobs.current_sessions(spark, live, vehicles).select(*columns).collect()
+    want = tables.session_summary(spark, os.path.join(data_root, folder)).select(*columns).collect()
+    assert len(want) > 3 and sorted(map(str, got)) == sorted(map(str, want))
