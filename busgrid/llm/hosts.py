@@ -4,7 +4,7 @@ Rules such as `example.org/es/` allow or block a host, its subdomains and the pa
 below theirs. The pages that rules judge are the labelled outcomes from which the others
 are judged: the share of blocked pages of a host is shrunk towards that of its
 registered domain, which is shrunk towards that of its suffix, each by a beta-binomial
-prior whose strength is estimated from how much the groups of that level differ. A page
+prior whose strength is estimated from how much groups with the same parent differ. A page
 without a rule is blocked if even the lower bound of its host's posterior is high, so
 hosts of which little is known are allowed.
 """
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from busgrid.plans.storage import new_run_id, stage
+
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Public suffixes of two labels; all others are taken to have one.
@@ -40,22 +42,22 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _strength(groups: DataFrame) -> tuple[float, float]:
-    """Share of blocked pages, and the weight in pages of a prior for groups (known, bad), by moments.
+def prior_weight(groups: DataFrame, parent: str | None = None) -> float:
+    """Weight in pages of the prior for groups (known, bad), by moments.
 
-    Groups that differ no more than chance give a heavy prior, very different ones a light one.
+    Groups that differ from their parent's share no more than chance give a heavy prior,
+    very different ones a light one. Without parent all groups have the same.
     """
-    t = groups.where("known > 0").agg(
-        F.count("*").alias("groups"), F.sum("known").alias("n"), F.sum("bad").alias("bad"),
-        F.sum(F.col("known") * F.col("known").cast("double")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("known")).alias("s")).first()
-    if not t.n:
-        return 0.5, 1.0
-    share = t.bad / t.n
-    within, spread = share * (1 - share), t.n - t.squares / t.n - (t.groups - 1)
-    if within == 0 or spread <= 0:
-        return share, 10.0
-    alike = ((t.s - t.n * share ** 2) / within - (t.groups - 1)) / spread
-    return share, min(max(1 / max(alike, 1e-4) - 1, 0.5), 1000.0)
+    n, share = F.col("n"), F.col("bad") / F.col("n")
+    within = share * (1 - share)
+    freedom = n - F.col("squares") / n - (F.col("groups") - 1)
+    t = (groups.where("known > 0").groupBy(*([parent] if parent else [])).agg(
+            F.count("*").alias("groups"), F.sum("known").alias("n"), F.sum("bad").alias("bad"),
+            F.sum(F.col("known") * F.col("known").cast("double")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("known")).alias("s"))
+         .where("n > 0").agg(F.sum(F.col("s") - n * share * share - within * (F.col("groups") - 1)).alias("apart"), F.sum(within * freedom).alias("most")).first())
+    if not t.most or t.most <= 0:
+        return 10.0
+    return min(max(1 / max(t.apart / t.most, 1e-4) - 1, 0.5), 1000.0)
 
 
 def host_reputation(outcomes: DataFrame, bound_sds: float = 2.0) -> DataFrame:
@@ -70,13 +72,14 @@ def host_reputation(outcomes: DataFrame, bound_sds: float = 2.0) -> DataFrame:
              .select("*", F.when(long, last(3)).otherwise(last(2)).alias("domain"), F.when(long, last(2)).otherwise(last(1)).alias("suffix")))
     sums = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
     domains, suffixes = hosts.groupBy("domain", "suffix").agg(*sums), hosts.groupBy("suffix").agg(*sums)
-    overall, weight = _strength(suffixes)
+    everything = suffixes.agg(*sums).first()
+    overall = everything.bad / everything.known if everything.known else 0.5
     shrunk = lambda prior, w: (F.col("bad") + prior * w) / (F.col("known") + w)
-    suffixes = suffixes.select("suffix", shrunk(F.lit(overall), weight).alias("suffix_risk"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("suffix_risk"), _strength(domains)[1]).alias("domain_risk"))
-    weight = _strength(hosts)[1]
+    risks = suffixes.select("suffix", shrunk(F.lit(overall), prior_weight(suffixes)).alias("suffix_risk"))
+    domain_risks = domains.join(risks, "suffix").select("domain", shrunk(F.col("suffix_risk"), prior_weight(domains, "suffix")).alias("domain_risk"))
+    weight = prior_weight(hosts, "domain")
     risk = F.col("risk")
-    return (hosts.join(domains, "domain").withColumn("risk", shrunk(F.col("domain_risk"), weight))
+    return (hosts.join(domain_risks, "domain").withColumn("risk", shrunk(F.col("domain_risk"), weight))
             .select("host", "known", "bad", "risk", (risk - bound_sds * F.sqrt(risk * (1 - risk) / (F.col("known") + weight + 1))).alias("low")))
 
 
@@ -89,7 +92,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], blocked_from: float = 0
     outcome; further columns are ignored; an empty table stays empty.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
+    ruled = stage(parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)), "hosts", new_run_id())  # urls are parsed once
     blocking = [r for r, verdict in rules.items() if verdict == "block"]
     bad = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*blocking).cast("int"))
     known = host_reputation(ruled.select("host", bad.alias("bad"))).select("host", "risk", "low")
