@@ -4,8 +4,8 @@ Different vectors are dealt to shards of about `shard_rows`, and each shard link
 vectors in a directed graph. Greedy searches of the growing graph propose neighbours
 for a vector. Of these the nearest is kept, then the next one that is not much closer to
 a kept one than to the vector itself (by the factor `ALPHA`), and so on: the edges stay
-few and lead in all directions. A query follows the edges by beam search in each shard;
-the shards' results are merged. Distances are Euclidean.
+few and lead in all directions. The graphs are stored. Blocks of queries then follow the
+edges by beam search in each shard; the shards' results are merged. Distances are Euclidean.
 
 Copies of a vector are one node of the graph, which knows their smallest ids.
 """
@@ -25,7 +25,9 @@ DEGREE, BEAM, ALPHA = 24, 48, 1.2
 #: Nearest proposals that pruning looks at.
 OPTIONS = 64
 #: Queries that search a shard in one task.
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 16384
+#: A node of a shard's graph: its vector, the ids that have it, its neighbours, and the node where searches start.
+NODE = "length int, shard long, node int, v array<double>, ids array<long>, near array<int>, start int"
 
 
 def _squares(points: np.ndarray, rows: np.ndarray, to: np.ndarray) -> np.ndarray:
@@ -105,6 +107,20 @@ def build_graph(points: np.ndarray, batch: int = 512, seed: int = 3) -> tuple[np
     return edges, start
 
 
+def _walked(exact: np.ndarray) -> np.ndarray:
+    """The vectors as graph searches see them: scaled, in single precision unless some are much larger than others."""
+    sizes = np.abs(exact).max(axis=1)
+    scaled = exact / sizes.max()
+    return scaled if sizes.max() > 1e4 * sizes.min() else scaled.astype(np.float32)
+
+
+def _link(stored: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of one shard with their edges."""
+    stored = stored.sort_values("ids", key=lambda x: x.map(lambda i: i[0]))
+    edges, start = build_graph(_walked(np.stack(stored["v"].to_numpy())))
+    return stored.assign(node=np.arange(len(stored)), near=list(edges), start=start)
+
+
 def nearest(vectors: DataFrame, k: int = 10, every: int = 100, shard_rows: int = 4096) -> DataFrame:
     """query_id, rank, vec_id and score: the k nearest vectors found for each vector whose vec_id is divisible by `every`.
 
@@ -127,24 +143,23 @@ def nearest(vectors: DataFrame, k: int = 10, every: int = 100, shard_rows: int =
     queries = rows.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "v").dropDuplicates()
     shards = max(1, -(-nodes.count() // shard_rows))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    dealt = nodes.select(F.size("v").alias("length"), F.pmod("same", F.lit(shards)).alias("shard"), "v", "ids")
+    graphs = stage(dealt.groupBy("length", "shard").applyInPandas(_link, NODE), "graphs", run)
     # a block of queries meets each shard in one task; larger inputs have more tasks, not larger ones
-    left = nodes.select("v", "ids", F.pmod("same", F.lit(shards)).alias("shard"), F.size("v").alias("length"),
-                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    left = graphs.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     right = queries.select("query_id", "v", F.size("v").alias("length"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
 
     def search(stored: pd.DataFrame, sought: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or sought.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        stored = stored.sort_values("ids", key=lambda x: x.map(lambda i: i[0]))
+        stored = stored.sort_values("node")
         exact, to = np.stack(stored["v"].to_numpy()), np.stack(sought["v"].to_numpy())
-        scale = np.abs(exact).max()  # float32 is enough to walk the graph
-        points = (exact / scale).astype(np.float32)
-        edges, start = build_graph(points)
-        ids = stored["ids"].to_numpy()
+        points, scale = _walked(exact), np.abs(exact).max()
+        edges, start, ids = np.stack(stored["near"].to_numpy()), int(stored["start"].iloc[0]), stored["ids"].to_numpy()
         out = []
         for i in range(0, len(to), 512):
-            found, _ = beam_search(points, edges, start, (to[i:i + 512] / scale).astype(np.float32))
+            found, _ = beam_search(points, edges, start, (to[i:i + 512] / scale).astype(points.dtype))
             for query, target, own in zip(sought["query_id"].to_numpy()[i:i + 512], to[i:i + 512], found, strict=True):
                 own = own[own >= 0]
                 score = np.sqrt(((exact[own] - target) ** 2).sum(1))

@@ -47,3 +47,18 @@ def test_ties_and_odd_vectors(spark):
     assert dict(got) == brute(rows)
     assert [i for _, i in got[100]] == list(range(10)) and [i for _, i in got[700]] == [701]
     assert neighbours.nearest(vectors.limit(0)).count() == 0
+
+
+def test_blocks_of_queries_read_the_same_graphs(table, monkeypatch):
+    vectors = table("embeddings")
+    whole = found(vectors, every=7)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
+    assert found(vectors, every=7) == whole and len(whole) > 40
+
+
+def test_one_huge_vector_hides_no_others(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(1, 1500)] + [(5000, [1e25] * 8)]
+    got, want = found(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), brute(rows)
+    assert set(got) == set(want)
+    assert np.mean([len({i for _, i in got[q]} & {i for _, i in want[q]}) / 10 for q in want]) >= 0.9
