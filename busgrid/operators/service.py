@@ -1,4 +1,4 @@
-"""Reports on service quality: late messages, dwell at stops, speeds and full rides.
+"""Reports on service quality: late messages, dwell at stops, speeds, full rides, mileage and bunched buses.
 
 Hours are hours of the day in the job's zone `tz`, over all days of the input.
 """
@@ -12,7 +12,10 @@ from busgrid.functions.geodesy import with_geodesic_m
 from busgrid.functions.timecols import hour_of_day, service_date
 from busgrid.operators.lookup import bounded_broadcast
 from busgrid.operators.matching import CAND, TRIP
+from busgrid.operators.ordered import join_summary
 from busgrid.operators.reports import LINK, PERCENTILE_ACCURACY
+from busgrid.operators.spatial import assign_tiles
+from busgrid.operators.tracks import TB, with_time_bucket
 from busgrid.params import DEFAULT, Params
 
 
@@ -90,3 +93,58 @@ def running_times(timelines: DataFrame, stops: DataFrame, p: Params = DEFAULT) -
         F.sum("n").alias("n_rides"), F.sum("measured").alias("n_measured"), F.min("ms").alias("min_ms"),
         F.min(F.when(F.expr("2 * upto >= rides"), F.col("ms"))).alias("median_ms"),
         F.min(F.when(F.expr("10 * upto >= 9 * rides"), F.col("ms"))).alias("p90_ms"))
+
+
+def vehicle_mileage(sessions: DataFrame, trips: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Kilometres driven per date and device, and how many of them on one-way trips.
+
+    sessions has the pings of sessions, trips a row for each trip with its start_ms and
+    end_ms. A session's positions are its pings on the map grid, one for each time (that
+    of the least ping_id). The way between two successive ones counts for the date of the
+    first, unless the bus would have had to go faster than max_kmh: such a jump of the GPS
+    is only counted. A date with positions but no way has 0 km.
+    """
+    session = ["device_id", "session_no"]
+    placed = assign_tiles(sessions).where("tile_id is not null").groupBy(*session, TB, "ts_ms").agg(
+        F.min(F.struct("ping_id", "lon", "lat")).alias("at")).select(*session, TB, "ts_ms", "at.lon", "at.lat")
+    spot = F.struct("ts_ms", "lon", "lat")
+    firsts = placed.groupBy(*session, TB).agg(F.min(spot).alias("first")).select(
+        *session, TB, F.lead("first").over(Window.partitionBy(*session).orderBy(TB)).alias("carry"))
+    legs = join_summary(placed.withColumn("next", F.lead(spot).over(Window.partitionBy(*session, TB).orderBy("ts_ms"))), firsts, session, TB)
+    legs = legs.withColumn("next", F.coalesce("next", "carry")).drop("carry")
+    legs = with_geodesic_m(legs, "metres", F.col("lon"), F.col("lat"), F.col("next.lon"), F.col("next.lat"))
+    # trips of a session follow each other, so a way lies in one of them at most
+    bucket_ms = p.bucket_s * 1000
+    rides = trips.select(*session, "start_ms", "end_ms", F.explode(F.sequence(
+        F.floor(F.col("start_ms") / bucket_ms), F.floor(F.col("end_ms") / bucket_ms))).alias(TB))
+    of = rides.withColumnsRenamed({c: f"of_{c}" for c in (*session, TB)})
+    inside = (F.col("ts_ms") >= F.col("start_ms")) & (F.col("next.ts_ms") <= F.col("end_ms"))
+    for c in (*session, TB):
+        inside = inside & (F.col(c) == F.col(f"of_{c}"))
+    jump = F.col("metres") * 3600 > p.max_kmh * (F.col("next.ts_ms") - F.col("ts_ms"))
+    km = lambda counts: F.coalesce(F.sum(F.when(counts, F.col("metres"))) / 1000, F.lit(0.0))
+    return legs.join(of, inside, "left").groupBy(service_date(F.col("ts_ms"), p.tz).alias("service_date"), "device_id").agg(
+        km(~jump).alias("total_km"), km(~jump & F.col("start_ms").isNotNull()).alias("service_km"), F.count_if(jump).alias("n_jumps"))
+
+
+def bunched_trips(timelines: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Pairs of trips of two vehicles on one route that serve stops within bunch_s of each other.
+
+    A trip's time at a stop is its last one there. The pair's leader is the trip that comes
+    first at the first such stop (of two at once, that of the lesser device_id). Times are
+    compared only within a stop and neighbouring stretches of bunch_s.
+    """
+    route, limit = ["line_id", "route_direction"], p.bunch_s * 1000
+    times = with_time_bucket(timelines.groupBy(*TRIP, *route, "seq").agg(F.max("ts_ms").alias("ts_ms")), p.bunch_s)
+    trip = F.struct(*TRIP)
+    early = times.select(*route, "seq", trip.alias("lead"), F.col("ts_ms").alias("start_ms"), F.explode(F.array(TB, F.col(TB) + 1)).alias(TB))
+    late = times.select(*route, "seq", trip.alias("follow"), "ts_ms", TB)
+    gap = F.col("ts_ms") - F.col("start_ms")
+    pairs = early.join(late, [*route, "seq", TB]).where(
+        (F.col("lead.device_id") != F.col("follow.device_id")) & (gap <= limit)
+        & ((gap > 0) | ((gap == 0) & (F.col("lead.device_id") < F.col("follow.device_id")))))
+    met = pairs.groupBy(*route, F.least("lead", "follow").alias("one"), F.greatest("lead", "follow").alias("other")).agg(
+        F.min_by(F.struct("lead", "follow", "start_ms"), "seq").alias("first"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.count("*").cast("int").alias("n_stops"), F.min(gap).alias("min_gap_ms"))
+    return met.select(*route, *(F.col(f"first.{who}.{c}").alias(f"{who}_{c}") for who in ("lead", "follow") for c in TRIP),
+                      "first_seq", "last_seq", "n_stops", "first.start_ms", "min_gap_ms")

@@ -18,6 +18,8 @@ class Params:
     max_step_s      interpolated and extrapolated stop steps must be shorter than this
     min_arrivals    headway keys need this many arrivals
     late_s          a message is late when it arrives more than this after its fix
+    max_kmh         two positions that a bus would need more speed to join are a GPS jump
+    bunch_s         two buses at a stop within this are bunched
     resample_s      gap from which the densifier inserts points
     tz              zone of wall-clock texts, report dates and hours
     bucket_s        width of the time buckets that split one device's track
@@ -35,6 +37,8 @@ class Params:
     max_step_s: int = 600
     min_arrivals: int = 3
     late_s: int = 300
+    max_kmh: int = 120
+    bunch_s: int = 120
     resample_s: int = 5
     tz: str = "UTC"
     bucket_s: int = 3600

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busgrid.functions.timecols import report_date, service_date
-from busgrid.operators import fleet, forecast, matching, network, quality, reports, service, spatial, tracks, trips
+from busgrid.operators import fleet, forecast, journeys, matching, network, quality, reports, service, spatial, tracks, trips
 from busgrid.params import DEFAULT, Params
 from busgrid.plans.chain import GpsChain, RouteLookups, match_success_summary as _match_summary
 from busgrid.plans.chain import unknown_devices as _unknown
@@ -404,6 +404,23 @@ def line_running_times(spark, folder):
     return service.running_times(c.timelines, c.lookups.stops)
 
 
+def vehicle_mileage_report(spark, folder):
+    """Kilometres per date and vehicle, in all and on one-way trips."""
+    c = chain(spark, folder)
+    return service.vehicle_mileage(c.sessions, trips.trip_summary(c.kept_trips))
+
+
+def bus_bunching_report(spark, folder):
+    """Pairs of trips that run bunched, and where on the route that begins and ends."""
+    return service.bunched_trips(chain(spark, folder).timelines)
+
+
+def fastest_connections(spark, folder):
+    """Fewest changes and fastest ride between all stops, by the fastest observed run of each link."""
+    c = chain(spark, folder)
+    return journeys.fastest_connections(reports.link_baselines(c.runs), lambda df, name: stage(df, name, c.run_id))
+
+
 def infer_vehicle_lines(spark, folder):
     """The line that each device drives by the stops it passes, and whether the vehicle table agrees."""
     c = chain(spark, folder)
