@@ -18,6 +18,8 @@ from busgrid.params import DEFAULT, Params
 
 DEV = ["device_id"]
 TB = "time_bucket"
+#: Most points of a gap that are made as one array.
+POINTS_AT_ONCE = 4096
 
 
 def with_time_bucket(df: DataFrame, bucket_s: int) -> DataFrame:
@@ -129,8 +131,10 @@ def resample_tracks(tracks: DataFrame, p: Params = DEFAULT) -> DataFrame:
                  nts.alias("__nts"), nlon.alias("__nlon"), nlat.alias("__nlat"))
     g = F.floor((F.col("__nts") - F.col("ts_ms")) / 1000)
     n = F.when(F.col("__nts").isNotNull() & (g >= p.resample_s), F.floor(g / p.resample_s)).otherwise(0)
-    d = d.withColumn("__g", g).withColumn("__n", n.cast("int"))
-    d = d.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("__n"))))
+    d = d.withColumn("__g", g).withColumn("__n", n.cast("long"))
+    # a unit whose clock fell back leaves a gap of years: its points are made some at a time, never as one array
+    d = d.withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n"), F.lit(POINTS_AT_ONCE).cast("long"))))
+    d = d.withColumn("k", F.explode(F.sequence("__from", F.least("__n", F.col("__from") + POINTS_AT_ONCE - 1))))
     frac = F.col("k") / (F.col("__n") + 1)
     step_s = F.floor(F.col("__g") / (F.col("__n") + 1))
     ins = F.col("k") > 0
