@@ -178,12 +178,12 @@ def split_trips(marked: DataFrame, headings: DataFrame, mode: str = "precise",
     s = d.groupBy(*keys).agg(F.sum("__mark").alias("__m"))
     cw = Window.partitionBy(*SESSION).orderBy(TB).rowsBetween(UNBOUNDED, -1)
     s = s.select(*keys, F.coalesce(F.sum("__m").over(cw), F.lit(0)).alias("__mb"))
-    d = d.join(s, keys, "inner").withColumn("__k", F.col("__mb") + F.col("__runm"))
 
     per_session = bounds.groupBy(*SESSION).agg(F.count("trip_dir").alias("__ntrips"))
     last_anchor = marked.filter("is_anchor").groupBy(*SESSION).agg(F.max("ping_no").alias("__last_ap"))
     per_session = per_session.join(final, SESSION, "left").join(last_anchor, SESSION, "left")
-    d = d.join(per_session, SESSION, "inner")
+    # the session's totals come with the summary of each time bucket, so no join brings a whole session together
+    d = d.join(s.join(per_session, SESSION), keys).withColumn("__k", F.col("__mb") + F.col("__runm"))
 
     if stage is not None:
         # every ping with its boundary count: read twice below (trip table, assignment)
