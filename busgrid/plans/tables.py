@@ -97,13 +97,13 @@ def message_copies(spark, folder):
 def store_pings_by_day(spark, folder):
     p = DEFAULT
     raw = table(spark, folder, "bus_gps")
-    pings = _normalize(raw, p.tz).dropDuplicates(["ping_id", "device_id", "lon", "lat", "ts_ms"])
-    pings = pings.withColumn("service_date", service_date(F.col("ts_ms"), p.tz))
+    pings = _normalize(raw, p.tz).withColumn("service_date", service_date(F.col("ts_ms"), p.tz))
+    dates = [day for (day,) in pings.select("service_date").distinct().collect()]
     _written(spark, _rejected(raw, p.tz), "rejected_pings", None, ["id", "received_at", "gpsMonitorId", "reason"])
     path = table_path(spark, "pings_by_day")
-    sinks.write_partitioned(pings, path, "service_date")
-    dates = pings.select("service_date").distinct()  # the store may hold others
-    return (spark.read.schema(pings.schema).parquet(path).join(dates, "service_date", "left_semi")
+    sinks.write_partitioned(pings.dropDuplicates(["ping_id", "device_id", "lon", "lat", "ts_ms"]), path, "service_date")
+    # the store may hold other dates; a join on the date would bring each day's pings to one task
+    return (spark.read.schema(pings.schema).parquet(path).where(F.col("service_date").isin(dates))
             .select("ping_id", "device_id", "lon", "lat", "ts_ms", "service_date"))
 
 

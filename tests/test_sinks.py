@@ -35,6 +35,12 @@ def test_ping_store_returns_the_dates_it_wrote(spark, data_root, tmp_path):
     assert tables.store_pings_by_day(spark, small).count() == normalize_pings(one_day).distinct().count() < first
 
 
+def test_ping_store_is_read_without_bringing_a_date_together(spark, data_root):
+    stored = tables.store_pings_by_day(spark, os.path.join(data_root, "sf0.001"))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_reports_hold_only_the_rows_of_the_last_run(spark, data_root, tmp_path):
     gps = tables.table(spark, os.path.join(data_root, "sf0.001"), "bus_gps")
     small = copy_with(spark, data_root, tmp_path / "day", bus_gps=gps.where("gpsSendDate like 'Mar 3,%'"))
