@@ -44,7 +44,8 @@ def line_segments(stops: DataFrame) -> DataFrame:
     """Per line, its segments between list-adjacent stops of every route, as one array.
 
     The array is bounded by the line's route length, so a ping can be compared
-    with every segment of its line inside one row.
+    with every segment of its line inside one row. It falls by (direction, seq). Each segment
+    has its start, its extent and the square of its length (1 for two stops at one place).
     """
     from pyspark.sql import Window
     w = Window.partitionBy("line_id", "direction").orderBy("seq")
@@ -53,45 +54,41 @@ def line_segments(stops: DataFrame) -> DataFrame:
         F.col("lon").alias("ax"), F.col("lat").alias("ay"),
         F.lead("stop_name").over(w).alias("to_stop"), F.lead("lon").over(w).alias("bx"),
         F.lead("lat").over(w).alias("by"))
-    seg = seg.filter(F.col("to_stop").isNotNull())
-    return seg.groupBy("line_id").agg(F.collect_list(F.struct(
-        "direction", "seq", "from_stop", "to_stop", "ax", "ay", "bx", "by")).alias("segments"))
+    seg = seg.filter(F.col("to_stop").isNotNull()).select(
+        "*", (F.col("bx") - F.col("ax")).alias("dx"), (F.col("by") - F.col("ay")).alias("dy"))
+    len2 = F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")
+    seg = seg.withColumn("len2", F.when(len2 == 0, F.lit(1.0)).otherwise(len2))
+    return seg.groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct(
+        "direction", "seq", "from_stop", "to_stop", "ax", "ay", "dx", "dy", "len2")), asc=False).alias("segments"))
 
 
 def snap_to_links(session_pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Snap each ping to the closest point of the nearest segment of its line.
 
     Planar in degrees (lon as x, lat as y). Ties go to the segment of greatest
-    (direction, from seq). The segments of the ping's line are scanned inside
-    the row in three light passes (projection parameter, point, distance), as
-    higher-order functions do not share repeated subexpressions.
+    (direction, from seq), the first in the array. Only the distances are found for every
+    segment; what depends on the line alone comes with the segment, and the point is
+    made for the nearest one.
     """
     segs = bounded_broadcast(line_segments(stops))
     d = session_pings.join(segs, "line_id", "inner")
     px, py = F.col("lon"), F.col("lat")
 
-    def with_t(s):
-        dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-            ((px - s["ax"]) * dx + (py - s["ay"]) * dy) / F.when(len2 == 0, F.lit(1.0)).otherwise(len2))
-        return F.struct(s["direction"].alias("direction"), s["seq"].alias("seq"), s["from_stop"].alias("from_stop"),
-                        s["to_stop"].alias("to_stop"), s["ax"].alias("ax"), s["ay"].alias("ay"),
-                        dx.alias("dx"), dy.alias("dy"), F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)).alias("t"))
-
-    def with_point(s):
-        return F.struct(s["direction"].alias("direction"), s["seq"].alias("seq"), s["from_stop"].alias("from_stop"),
-                        s["to_stop"].alias("to_stop"), (s["ax"] + s["t"] * s["dx"]).alias("x"),
-                        (s["ay"] + s["t"] * s["dy"]).alias("y"))
-
-    def ranked(s):
-        ex, ey = s["x"] - px, s["y"] - py
-        return F.struct((ex * ex + ey * ey).alias("d2"), F.negative(s["direction"]).alias("nd"),
-                        F.negative(s["seq"]).alias("ns"), s["from_stop"].alias("from_stop"),
-                        s["to_stop"].alias("to_stop"), s["x"].alias("x"), s["y"].alias("y"))
-
-    best = F.array_min(F.transform(F.transform(F.transform("segments", with_t), with_point), ranked))
-    return d.select(*session_pings.columns, best.alias("__b")).select(
-        *session_pings.columns,
-        F.col("__b.from_stop").alias("from_stop"), F.col("__b.to_stop").alias("to_stop"),
-        F.col("__b.x").alias("snap_lon"), F.col("__b.y").alias("snap_lat"))
+    def share(s):
+        """How far along the segment its closest point lies, from 0 to 1."""
+        t = ((px - s["ax"]) * s["dx"] + (py - s["ay"]) * s["dy"]) / s["len2"]
+        return F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
+
+    def distance2(s, t):
+        ex, ey = s["ax"] + t * s["dx"] - px, s["ay"] + t * s["dy"] - py
+        return ex * ex + ey * ey
+
+    own = session_pings.columns
+    d = d.select(*own, "segments", F.zip_with("segments", F.transform("segments", share), distance2).alias("__d2"))
+    d = d.select(*own, F.element_at("segments", F.array_position("__d2", F.array_min("__d2")).cast("int")).alias("__s"))
+    best = F.col("__s")
+    d = d.select(*own, "__s", share(best).alias("__t"))
+    return d.select(
+        *own, best["from_stop"].alias("from_stop"), best["to_stop"].alias("to_stop"),
+        (best["ax"] + F.col("__t") * best["dx"]).alias("snap_lon"),
+        (best["ay"] + F.col("__t") * best["dy"]).alias("snap_lat"))
