@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from busgrid.functions.timecols import service_date
 from busgrid.operators.lookup import bounded_broadcast
-from busgrid.operators.ordered import UNBOUNDED, join_summary
+from busgrid.operators.ordered import UNBOUNDED
 from busgrid.params import DEFAULT, Params
 
-DEV = ["device_id"]
 TB = "time_bucket"
 #: Most points of a gap that are made as one array.
 POINTS_AT_ONCE = 4096
@@ -35,38 +34,45 @@ def _cut(later: F.Column, earlier: F.Column, p: Params) -> F.Column:
 
 
 def _ordered_tracks(pings: DataFrame, p: Params) -> DataFrame:
-    """Pings with track ping_no, raw session number and the device's ping count."""
+    """Pings with track ping_no, session number, ping_no in the session, and the ping counts of device and session.
+
+    A piece is what a session has in one time bucket. Only the pieces (a row each) are
+    numbered and added up over a whole device.
+    """
     d = pings if TB in pings.columns else with_time_bucket(pings, p.bucket_s)
     w = Window.partitionBy("device_id", TB).orderBy("ts_ms", "ping_id")
     d = d.select("*", F.row_number().over(w).alias("__rn"), F.lag("ts_ms").over(w).alias("__prev"))
     d = d.withColumn("__cut", F.when(F.col("__prev").isNull(), 0)
                      .otherwise(_cut(F.col("ts_ms"), F.col("__prev"), p)))
-    d = d.withColumn("__cuts", F.sum("__cut").over(w.rowsBetween(UNBOUNDED, 0)))
-    s = d.groupBy("device_id", TB).agg(
-        F.count("*").alias("__n"), F.min("ts_ms").alias("__lo"), F.max("ts_ms").alias("__hi"),
-        F.sum("__cut").alias("__inner"))
-    cw = Window.partitionBy("device_id").orderBy(TB)
-    before = cw.rowsBetween(UNBOUNDED, -1)
+    d = d.withColumn("__piece", F.sum("__cut").over(w.rowsBetween(UNBOUNDED, 0))).drop("__prev", "__cut")
+    s = d.groupBy("device_id", TB, "__piece").agg(
+        F.count("*").alias("__n"), F.min("ts_ms").alias("__lo"), F.max("ts_ms").alias("__hi"))
+    cw = Window.partitionBy("device_id").orderBy(TB, "__piece")
     prev_hi = F.lag("__hi").over(cw)
-    s = s.withColumn("__edge", F.when(prev_hi.isNull(), 1).otherwise(_cut(F.col("__lo"), prev_hi, p)))
-    s = s.select(
-        "device_id", TB,
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-        F.sum("__n").over(Window.partitionBy("device_id")).alias("__total"),
-        (F.coalesce(F.sum(F.col("__edge") + F.col("__inner")).over(before), F.lit(0)) + F.col("__edge"))
-        .alias("__base"))
-    d = join_summary(d, s, DEV, TB)
+    starts = F.when(prev_hi.isNull() | (F.col("__piece") > 0), 1).otherwise(_cut(F.col("__lo"), prev_hi, p))
+    s = s.withColumn("__starts", starts).select(
+        "device_id", TB, "__piece", "__n",
+        F.sum("__starts").over(cw.rowsBetween(UNBOUNDED, 0)).alias("__session"),
+        (F.sum("__n").over(cw.rowsBetween(UNBOUNDED, 0)) - F.col("__n")).alias("__before"),
+        F.sum("__n").over(Window.partitionBy("device_id")).alias("__total"))
+    in_bucket = Window.partitionBy("device_id", TB)
+    in_session = Window.partitionBy("device_id", "__session")
+    s = s.select("device_id", TB, "__piece", "__session", "__total",
+                 F.min("__before").over(in_bucket).alias("__offset"),
+                 F.min("__before").over(in_session).alias("__start"),
+                 F.sum("__n").over(in_session).alias("__size"))
+    d = d.join(s, ["device_id", TB, "__piece"])
+    ping_no = F.col("__offset") + F.col("__rn")
     return d.select(
-        "device_id", (F.col("__offset") + F.col("__rn")).cast("int").alias("ping_no"),
-        "ping_id", "lon", "lat", "ts_ms", TB,
-        (F.col("__base") + F.col("__cuts")).cast("int").alias("__session"),
-        F.col("__total").alias("__total"))
+        "device_id", ping_no.cast("int").alias("ping_no"), "ping_id", "lon", "lat", "ts_ms", TB,
+        F.col("__session").cast("int").alias("__session"), (ping_no - F.col("__start")).cast("int").alias("__session_ping"),
+        "__total", "__size")
 
 
 def order_tracks(pings: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Each device's pings numbered 1..n by (ts_ms, ping_id); devices with < min_pings dropped."""
     t = _ordered_tracks(pings, p)
-    return t.filter(F.col("__total") >= p.min_pings).drop("__session", "__total")
+    return t.filter(F.col("__total") >= p.min_pings).drop("__session", "__session_ping", "__total", "__size")
 
 
 def sessionize(pings: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -76,17 +82,8 @@ def sessionize(pings: DataFrame, p: Params = DEFAULT) -> DataFrame:
     fewer than min_pings pings are then dropped without renumbering. ping_no
     restarts at 1 in each session.
     """
-    t = _ordered_tracks(pings, p).filter(F.col("__total") >= p.min_pings)
-    per_bucket = t.groupBy("device_id", TB, "__session").agg(
-        F.count("*").alias("__n"), F.min("ping_no").alias("__first"))
-    per_session = per_bucket.groupBy("device_id", "__session").agg(
-        F.sum("__n").alias("__size"), F.min("__first").alias("__start"))
-    keep = (per_bucket.select("device_id", TB, "__session")
-            .join(per_session.filter(F.col("__size") >= p.min_pings), ["device_id", "__session"]))
-    d = t.join(keep, ["device_id", TB, "__session"], "inner")
-    return d.select(
-        "device_id", F.col("__session").alias("session_no"),
-        (F.col("ping_no") - F.col("__start") + 1).cast("int").alias("ping_no"),
+    return _ordered_tracks(pings, p).filter(F.col("__size") >= p.min_pings).select(
+        "device_id", F.col("__session").alias("session_no"), F.col("__session_ping").alias("ping_no"),
         "ping_id", "lon", "lat", "ts_ms", TB)
 
 
