@@ -182,37 +182,38 @@ def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
         .drop("__name", "__own_name")
 
 
+def checked_visits(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT,
+                   trim_overshoot: bool = False) -> DataFrame:
+    """The visits of every trip on each route tried, with the flags of validate_order."""
+    # Hash by trip once: every later window (per candidate or per trip) reuses it.
+    hits = match_hits(trips, stops, p).repartition(*TRIP)
+    return validate_order(stop_visits(hits), trim_overshoot)
+
+
 def match_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT,
                 trim_overshoot: bool = False) -> DataFrame:
     """Stop timeline of every trip that matches a route of its line (see module doc)."""
-    # Hash by trip once: every later window (per candidate or per trip) reuses it.
-    hits = match_hits(trips, stops, p).repartition(*TRIP)
-    checked = validate_order(stop_visits(hits), trim_overshoot)
-    return build_timelines(choose_routes(checked), stops, p)
+    return build_timelines(choose_routes(checked_visits(trips, stops, p, trim_overshoot)), stops, p)
 
 
-def match_outcomes(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """Per trip: line, and the rank of the chosen candidate (null when no match)."""
-    hits = match_hits(trips, stops, p)
-    checked = validate_order(stop_visits(hits), False)
+def match_outcomes(trips: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per trip: line, direction, and the rank of the chosen candidate (null when no match), by the trips' checked visits."""
     best = (checked.filter(~F.col("rejected")).groupBy(*TRIP)
             .agg(F.min("rank").alias("chosen_rank")))
-    t = trips.select(*TRIP, "line_id").distinct()
+    t = trips.select(*TRIP, "line_id", "direction").distinct()
     return t.join(best, TRIP, "left")
 
 
-def rejected_trips(trips: DataFrame, stops: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """Trips that get no timeline, with the reason.
+def rejected_trips(trips: DataFrame, checked: DataFrame, stops: DataFrame) -> DataFrame:
+    """Trips that get no timeline, with the reason, by the trips' checked visits.
 
     'route_missing': the line has neither the trip's own route nor a loop route;
     'opposite_route_missing': the own route gave no valid match and the line has
     no opposite route to fall back to; 'no_valid_match': every route tried gave
     no visit or a rejected visit order.
     """
-    outcomes = match_outcomes(trips, stops, p).filter(F.col("chosen_rank").isNull())
-    dirs = bounded_broadcast(route_directions(stops))
-    t = trips.select(*TRIP, "direction").distinct()
-    d = outcomes.join(t, TRIP).join(dirs, "line_id", "left")
+    outcomes = match_outcomes(trips, checked).filter(F.col("chosen_rank").isNull())
+    d = outcomes.join(bounded_broadcast(route_directions(stops)), "line_id", "left")
     own = F.when(F.col("direction") == 0, F.col("has0") == 1).otherwise(F.col("has1") == 1)
     opp = F.when(F.col("direction") == 0, F.col("has1") == 1).otherwise(F.col("has0") == 1)
     loop = F.col("has2") == 1

@@ -142,10 +142,16 @@ class GpsChain:
     def kept_trips(self) -> DataFrame:
         return trips.filter_trips(self.trips, self.params)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """The visits on each route tried: timelines, outcomes and rejected trips come from one match."""
+        return self._stage(matching.checked_visits(self.kept_trips, self.lookups.stops, self.params,
+                                                   self.trim_overshoot), "visits")
+
     @cached_property
     def timelines(self) -> DataFrame:
-        return self._stage(matching.match_trips(self.kept_trips, self.lookups.stops, self.params,
-                                                self.trim_overshoot), "timelines")
+        return self._stage(matching.build_timelines(matching.choose_routes(self.visits), self.lookups.stops,
+                                                    self.params), "timelines")
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -194,7 +200,7 @@ def unknown_devices(chain: GpsChain) -> DataFrame:
 
 def match_success_summary(chain: GpsChain) -> DataFrame:
     """Per line: trips split, matched on the first route tried, matched by fallback, failed."""
-    outcomes = matching.match_outcomes(chain.kept_trips, chain.lookups.stops, chain.params)
+    outcomes = matching.match_outcomes(chain.kept_trips, chain.visits)
     with_links = chain.runs.select(*matching.TRIP).distinct().withColumn("__links", F.lit(1))
     o = outcomes.join(with_links, matching.TRIP, "left")
     return o.groupBy("line_id").agg(

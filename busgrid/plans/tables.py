@@ -313,7 +313,7 @@ MATCH_COLS = ["device_id", "session_no", "trip_no", "line_id", "route_direction"
 
 def match_trips(spark, folder):
     c = chain(spark, folder)
-    rejected = matching.rejected_trips(c.kept_trips, c.lookups.stops, c.params)
+    rejected = matching.rejected_trips(c.kept_trips, c.visits, c.lookups.stops)
     _written(spark, rejected, "match_trips/rejected_trips", None, rejected.columns)
     return c.timelines.select(*MATCH_COLS)
 
