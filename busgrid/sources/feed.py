@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busgrid.functions.computed import with_computed
 from busgrid.operators.lookup import bounded_broadcast
 
 # The 21 fields of a GPS message, in the units' order.
@@ -22,6 +23,8 @@ MESSAGE_FIELDS = [
 
 # Everything up to the next number outside of strings, and that number.
 _NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+# What every object with a number outside of strings and arrays has.
+_NUMBER_AFTER_KEY = r'"\s*:\s*-?[0-9]'
 
 
 def message_schema() -> T.StructType:
@@ -78,19 +81,21 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     a number its text as written, null or a missing key null. Rejected lines keep file_name
     and line_no with a reason: 'blank', 'byte_order_mark' or 'not_json_object'.
     """
-    text = F.regexp_replace(F.col("line"), r"\A\s+|\s+\z", "")
-    t = F.col("__text")
+    line, t = F.col("line"), F.col("__text")
+    text = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(F.regexp_replace(line, r"\A\s+|\s+\z", ""))
+    # with numbers as strings, a number's value is its text; whether the line is JSON shows without that
+    has_numbers = t.contains("[") | t.rlike(_NUMBER_AFTER_KEY)
+    as_text = F.when(has_numbers, _objects(F.regexp_replace(t, _NUMBER, '$1"$2"'))).otherwise(F.col("__found"))
     parsed = (lines.select("file_name", "line_no", text.alias("__text"))
-              # with numbers as strings, a number's value is its text; whether the line is JSON shows without that
-              .select("*", F.regexp_replace(t, _NUMBER, '$1"$2"').alias("__quoted"))
-              .select("*", _objects(t).alias("__found"), _objects(F.col("__quoted")).alias("__msg")))
+              .select("*", _objects(t).alias("__found"))
+              .select("*", as_text.alias("__msg")))
     whole = F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), "a struct<id string>", {"allowSingleQuotes": "false"})
     reason = (F.when(t.isNull() | (t == ""), F.lit("blank"))
               .when(t.startswith("\ufeff"), F.lit("byte_order_mark"))
               .when(~(t.startswith("{") & t.endswith("}")) | F.col("__found").isNull() | (F.size("__found") != 1)
                     | whole["a"].isNull() | F.get("__msg", F.lit(0)).isNull(), F.lit("not_json_object")))
-    checked = parsed.withColumn("reason", reason)
+    checked = with_computed(parsed, reason.alias("reason"), F.get("__msg", F.lit(0)).alias("__message"))
     messages = checked.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", *[F.get("__msg", F.lit(0))[c].alias(c) for c in MESSAGE_FIELDS])
+        "file_name", "line_no", *[F.col("__message")[c].alias(c) for c in MESSAGE_FIELDS])
     rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return messages, rejected
