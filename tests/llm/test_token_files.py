@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc
 import pytest
 from tokenizers import Tokenizer
@@ -12,7 +13,8 @@ from busgrid.llm import token_files
 
 TEXTS = [None, "", " \n", "Plain words, it's 42!", "tab\tand\x0bvertical\x1cfile mark\u00a0space\u2003wide", "e\u0301 combining \u0301alone",
          "ΣΑΣ ΟΔΟΣ", "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|> x<|StartOfText|>, (<|EndOfText|>). <|endoftext|>!",
-         "\U0001f600 \U0001f600", "It's IT'S. x'. A|B | c|| (d), 5. a5% ''", "J\u030c, \u0130, \u00c9. \u1e9e!!", "x" * 50_000, "long text " * 30_000]
+         "\U0001f600 \U0001f600", "It's IT'S. x'. A|B | c|| (d), 5. a5% ''", "J\u030c, \u0130, \u00c9. \u1e9e!!", "\u0958!! x\u0958?",
+         "x" * 50_000, "long text " * 30_000]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -39,6 +41,12 @@ def test_round_trip_of_odd_texts(spark, tokenizer, tmp_path):
     check(spark, docs.limit(0), tokenizer, str(tmp_path / "none"))
 
 
+def test_spellings_of_a_word_are_remembered_as_one():
+    encoder = token_files.WordEncoder(token_files.tokenizer_json())
+    encoder.encode(pa.array(["Bus bus, BUS.", "", "bUs, stop."]))
+    assert set(encoder.known.to_pylist()) == {"", "bus", "stop", ",", "."}
+
+
 def test_round_trip_of_stored_documents(spark, table, tmp_path):
     path = str(tmp_path / "tokens")
     check(spark, table("documents"), token_files.tokenizer_json(), path)
