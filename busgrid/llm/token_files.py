@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, block int, offset long, length int, ids array<int>"
-SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 400_000
+SLICE_BYTES = 1 << 20
+KNOWN_WORDS = 200_000
 GROUP = 200
 BAR = "|"
 SIGNS = ".,;:!?%&$#*()\""
@@ -192,6 +192,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, te
                     part.column("doc_id").slice(done, n), pa.array(np.full(n, block, np.int32)), pa.array(offset + edges[:-1]),
                     pa.array(np.diff(edges).astype(np.int32)), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids))], ["doc_id", "block", "offset", "length", "ids"])
                 offset, done = offset + int(edges[-1]), done + n
+                pa.default_memory_pool().release_unused()  # Arrow would keep it beside the memory of the executor's other tasks
+            del part, texts  # before the next batch is read
 
     (rows.repartitionByRange(int(files), F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
      .mapInArrow(encode, SCHEMA).write.option("orc.compress", "ZSTD").option("orc.create.index", "true")

@@ -47,6 +47,19 @@ def test_spellings_of_a_word_are_remembered_as_one():
     assert set(encoder.known.to_pylist()) == {"", "bus", "stop", ",", "."}
 
 
+def test_memory_does_not_grow_with_a_batch():
+    encoder, usual = token_files.WordEncoder(token_files.tokenizer_json()), pa.default_memory_pool()
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(1000)) for i in range(1, 3001)])
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        for part in token_files._slices(texts):
+            encoder.encode(part)
+    finally:
+        pa.set_memory_pool(usual)
+    assert texts.nbytes > 16 << 20 and pool.max_memory() < 20 << 20, pool.max_memory()
+
+
 def test_round_trip_of_stored_documents(spark, table, tmp_path):
     path = str(tmp_path / "tokens")
     check(spark, table("documents"), token_files.tokenizer_json(), path)
